@@ -17,7 +17,11 @@ from ratebook.functions.json_payload import strict_date
 # Reasons a landed line is set aside, in the order they are checked.
 LINE_REASONS = ("null_date", "bad_date", "null_currency")
 
-HISTORY_ORDER = (F.col("date").asc(), F.col("currency").asc(), F.col("rate").asc_nulls_first())
+
+
+def history_order():
+    """Sort order of the history: date, currency by code point, rate with nulls first."""
+    return (F.col("date").asc(), F.col("currency").asc(), F.col("rate").asc_nulls_first())
 
 
 def unique_lines(landed: DataFrame) -> DataFrame:
@@ -92,7 +96,7 @@ def currency_counts(history: DataFrame) -> DataFrame:
 
 def preview(history: DataFrame, n: int = 5) -> DataFrame:
     """The first n rows in (date, currency, rate nulls first) order."""
-    return history.orderBy(*HISTORY_ORDER).limit(n)
+    return history.orderBy(*history_order()).limit(n)
 
 
 def with_row_index(history: DataFrame) -> DataFrame:

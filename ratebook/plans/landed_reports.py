@@ -136,3 +136,95 @@ def delivery_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     ).withColumn("source", F.lit("rate_responses"))
     return lines.unionByName(resp).select(
         "source", "n_rows", "n_distinct", (F.col("n_rows") - F.col("n_distinct")).alias("n_repeated"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) stating
+# what the jobs above return; the tests compare each job with its statement.
+CHECKED_LINES_SQL = """
+WITH lines AS (
+  SELECT DISTINCT ON (landing_file, line_no) * FROM landed_records
+), checked AS (
+  SELECT landing_file, line_no, attempt_id, landed_at, date AS raw_date, currency, rate,
+         CASE WHEN date IS NULL THEN 'null_date'
+              WHEN NOT regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                   OR try_strptime(date, '%Y-%m-%d') IS NULL THEN 'bad_date'
+              WHEN currency IS NULL OR currency = '' THEN 'null_currency' END AS reason
+  FROM lines
+), clean AS (
+  SELECT landing_file, line_no, attempt_id, landed_at,
+         CAST(strptime(raw_date, '%Y-%m-%d') AS DATE) AS date, currency, rate
+  FROM checked WHERE reason IS NULL
+), history AS (
+  SELECT DISTINCT date, currency, rate FROM clean
+)
+"""
+
+LANDING_QUARANTINE_SQL = CHECKED_LINES_SQL + """
+SELECT landing_file, line_no,
+       CASE WHEN reason IS NULL THEN CAST(strptime(raw_date, '%Y-%m-%d') AS DATE) END AS date,
+       currency, rate, reason
+FROM checked
+"""
+
+DEDUP_EXACT_SQL = CHECKED_LINES_SQL + "SELECT date, currency, rate FROM history"
+
+PROJECT_CURRENCY_SQL = CHECKED_LINES_SQL + "SELECT currency FROM history"
+
+PROJECT_CURRENCY_DISTINCT_SQL = CHECKED_LINES_SQL + (
+    "SELECT currency, count(*) AS n_rows FROM history GROUP BY currency")
+
+ROW_INDEX_SQL = CHECKED_LINES_SQL + """
+SELECT row_number() OVER (ORDER BY date, currency, rate NULLS FIRST) - 1 AS index, date, currency, rate
+FROM history
+"""
+
+PREVIEW_ROWS_SQL = CHECKED_LINES_SQL + (
+    "SELECT * FROM history ORDER BY date, currency, rate NULLS FIRST LIMIT 5")
+
+FILTER_CURRENCIES_SQL = """
+SELECT date, currency, rate FROM warehouse_history
+WHERE currency IN ('EUR', 'USD', 'JPY', 'CAD', 'GBP', 'NZD', 'INR')
+"""
+
+CURRENCY_COVERAGE_SQL = CHECKED_LINES_SQL + """
+SELECT currency, min(date) AS first_date, max(date) AS last_date, count(DISTINCT date) AS n_dates,
+       count(*) AS n_rows, count(*) FILTER (WHERE rate IS NULL) AS n_null
+FROM history GROUP BY currency
+"""
+
+DAILY_COMPLETENESS_SQL = CHECKED_LINES_SQL + """
+SELECT date, CAST(count(DISTINCT currency) AS INTEGER) AS n_currencies, count(*) AS n_rows,
+       count(*) FILTER (WHERE rate IS NULL) AS n_null,
+       CAST((SELECT count(*) FROM (SELECT currency FROM history h2 WHERE h2.date = h.date
+              AND rate IS NOT NULL GROUP BY currency HAVING count(DISTINCT rate) >= 2)) AS INTEGER) AS n_revised
+FROM history h GROUP BY date
+"""
+
+REVISED_QUOTES_SQL = CHECKED_LINES_SQL + """
+SELECT date, currency, CAST(count(DISTINCT rate) AS INTEGER) AS n_rates, min(rate) AS min_rate,
+       max(rate) AS max_rate
+FROM history WHERE rate IS NOT NULL GROUP BY date, currency HAVING count(DISTINCT rate) >= 2
+"""
+
+LANDING_OVERLAP_SQL = CHECKED_LINES_SQL + """
+SELECT date, currency, CAST(count(DISTINCT landing_file) AS INTEGER) AS n_files,
+       CAST(count(DISTINCT rate) + max(CASE WHEN rate IS NULL THEN 1 ELSE 0 END) AS INTEGER) AS n_rates,
+       count(DISTINCT rate) + max(CASE WHEN rate IS NULL THEN 1 ELSE 0 END) = 1 AS agree
+FROM clean GROUP BY date, currency HAVING count(DISTINCT landing_file) >= 2
+"""
+
+DELIVERY_DUPLICATES_SQL = """
+SELECT 'landed_records' AS source, count(*) AS n_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT landing_file, line_no FROM landed_records)) AS n_distinct,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT landing_file, line_no FROM landed_records)) AS n_repeated
+FROM landed_records
+UNION ALL
+SELECT 'rate_responses', count(*), count(DISTINCT response_id), count(*) - count(DISTINCT response_id)
+FROM rate_responses
+"""
+
+CODE_FORMS_SQL = CHECKED_LINES_SQL + """
+SELECT currency, count(*) AS n_lines, regexp_full_match(currency, '[A-Z]{3}') AS well_formed,
+       upper(regexp_replace(currency, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')) AS normalized
+FROM clean GROUP BY currency
+"""

@@ -93,3 +93,31 @@ def approx_top_codes(spark: SparkSession, folder: str) -> DataFrame:
     return Q.top_codes(lines, 10)
 
 
+
+
+# Reference SQL (DuckDB dialect) for the gap reports over the landed history.
+QUOTE_GAPS_SQL = """
+WITH clean AS (
+  SELECT DISTINCT CAST(strptime(date, '%Y-%m-%d') AS DATE) AS date, currency
+  FROM landed_records
+  WHERE date IS NOT NULL AND regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    AND try_strptime(date, '%Y-%m-%d') IS NOT NULL AND currency IS NOT NULL AND currency <> ''
+    AND currency IN ('EUR', 'USD', 'JPY', 'CAD', 'GBP', 'NZD', 'INR')
+), spans AS (
+  SELECT currency, min(date) AS lo, max(date) AS hi FROM clean GROUP BY currency
+), days AS (
+  SELECT currency, CAST(d AS DATE) AS date
+  FROM spans, LATERAL (SELECT unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS d)
+), gaps AS (
+  SELECT currency, date FROM days WHERE isodow(date) <= 5
+  EXCEPT SELECT currency, date FROM clean
+)
+"""
+
+REFETCH_PLAN_SQL = QUOTE_GAPS_SQL + """
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, min(date) AS fetch_start, max(date) AS fetch_end,
+       count(*) AS n_gaps, CAST(count(DISTINCT currency) AS INTEGER) AS n_currencies
+FROM gaps GROUP BY 1
+"""
+
+QUOTE_GAPS_SQL = QUOTE_GAPS_SQL + "SELECT currency, date FROM gaps"

@@ -108,3 +108,65 @@ def attempt_history(spark: SparkSession, folder: str) -> DataFrame:
         .select("attempt_id", "date", "currency", "rate")
         .distinct()
     )
+
+
+# Reference SQL (DuckDB dialect) for the argument checks and what derives from them.
+RESOLVED_RUNS_SQL = """
+WITH resolved AS (
+  SELECT *,
+         CASE WHEN upper(target_file_system) IN ('LOCAL', 'LOCAL_DRIVE', 'LOCAL_STORAGE') THEN 'local'
+              WHEN upper(target_file_system) = 'S3' THEN 's3' END AS target_kind,
+         coalesce(target_file_name, 'currency_hist_records') AS landing_name,
+         coalesce(start_at, DATE '2018-01-01') AS window_start,
+         coalesce(end_at, logical_date) AS window_end
+  FROM run_requests
+), checked AS (
+  SELECT *,
+         CASE WHEN target_kind IS NULL THEN 'unknown_target'
+              WHEN target_kind = 's3' AND (s3_bucket IS NULL OR s3_bucket = '') THEN 'missing_bucket'
+              WHEN target_kind = 's3' AND (s3_creds IS NULL OR s3_creds.role_arn IS NULL
+                   OR s3_creds.external_id IS NULL OR s3_creds.region_name IS NULL) THEN 'missing_s3_creds'
+              WHEN psql_creds IS NULL OR psql_creds.databasename IS NULL OR psql_creds.username IS NULL
+                   OR psql_creds.password IS NULL OR psql_creds.host IS NULL THEN 'missing_db_field'
+              WHEN window_start > window_end THEN 'bad_window' END AS error
+  FROM resolved
+)
+"""
+
+VALIDATE_RUN_ARGUMENTS_SQL = RESOLVED_RUNS_SQL + (
+    "SELECT attempt_id, target_kind, landing_name, window_start, window_end, error FROM checked")
+
+FETCH_WINDOWS_SQL = RESOLVED_RUNS_SQL + """
+SELECT attempt_id, CAST(m AS DATE) AS month,
+       greatest(window_start, CAST(m AS DATE)) AS fetch_start,
+       least(window_end, CAST(last_day(m) AS DATE)) AS fetch_end
+FROM checked, LATERAL (SELECT unnest(generate_series(date_trunc('month', window_start),
+                                                     date_trunc('month', window_end), INTERVAL 1 MONTH)) AS m)
+WHERE error IS NULL
+"""
+
+LANDING_URI_SQL = RESOLVED_RUNS_SQL + """
+SELECT attempt_id, uri, coalesce(json_read_path, uri) AS read_uri FROM (
+  SELECT attempt_id, json_read_path,
+         CASE WHEN target_kind = 'local' THEN 'file:' || target_path || '/' || landing_name
+              ELSE 's3a://' || s3_bucket || '/' || regexp_replace(target_path, '^/+', '') || '/' || landing_name
+         END AS uri
+  FROM checked WHERE error IS NULL AND target_path IS NOT NULL)
+"""
+
+RETRY_OUTCOME_SQL = RESOLVED_RUNS_SQL + """
+SELECT run_key, CAST(count(*) AS INTEGER) AS n_attempts,
+       arg_max(attempt_id, (requested_at, try_number, attempt_id)) AS last_attempt_id,
+       arg_max(error, (requested_at, try_number, attempt_id)) AS last_error,
+       arg_max(logical_date, (requested_at, try_number, attempt_id)) AS logical_date
+FROM checked GROUP BY run_key
+"""
+
+LATE_LANDINGS_SQL = """
+SELECT f.landing_file, f.attempt_id, f.landed_at,
+       (epoch_us(f.landed_at) - epoch_us(r.requested_at)) / 3.6e9 AS lag_hours
+FROM (SELECT landing_file, min(attempt_id) AS attempt_id, min(landed_at) AS landed_at
+      FROM landed_records GROUP BY landing_file) f
+JOIN run_requests r USING (attempt_id)
+WHERE (epoch_us(f.landed_at) - epoch_us(r.requested_at)) / 3.6e9 > 24
+"""
