@@ -28,6 +28,21 @@ class InvalidPayloadError(ValueError):
     """Raised when a run meets a response that is not a usable rate payload."""
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition a batch input over the cluster's cores when it has fewer partitions.
+
+    JSON decoding is CPU-bound; a few large input files would otherwise
+    decode in a few tasks. Inputs already split into many partitions (the
+    normal case on a cluster) and streams are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    n = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= n:
+        return df
+    return df.repartition(n, *keys)
+
+
 def unique_responses(responses: DataFrame) -> DataFrame:
     """One row per response_id; repeated deliveries are identical copies.
 
@@ -35,7 +50,7 @@ def unique_responses(responses: DataFrame) -> DataFrame:
     decoder reads is a hash aggregate with map-side combining.
     """
     cols = [c for c in responses.columns if c in _KEEP or c in ("http_status", "body")]
-    return responses.select(*cols).distinct()
+    return spread(responses.select(*cols), "response_id").distinct()
 
 
 def decode_payloads(responses: DataFrame) -> DataFrame:
@@ -48,6 +63,7 @@ def decode_payloads(responses: DataFrame) -> DataFrame:
     """
     keep = [c for c in responses.columns if c in _KEEP or c == "http_status"]
     body = F.col("body")
+    responses = spread(responses, "response_id")
     s1 = responses.select(
         *keep,
         body.isNull().alias("_no_body"),

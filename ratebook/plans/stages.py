@@ -17,7 +17,7 @@ from ratebook.functions.dates import month_start
 from ratebook.operators import payloads as P
 from ratebook.operators import records as R
 from ratebook.sources import landing as LND
-from ratebook.sources.warehouse import ParquetStore
+from ratebook.sources.workspace import checkpoint_root
 
 TARGET_KINDS = ("local", "s3")
 
@@ -53,7 +53,9 @@ def prepare_history(spark: SparkSession, responses: DataFrame, target_kind: str,
     """
     if target_kind not in TARGET_KINDS:
         raise LND.LandingError(f"unknown landing target {target_kind!r}")
-    decoded = P.decode_payloads(P.unique_responses(responses))
+    checkpoint_root(spark)
+    # Decoded once: the quarantine, the landing and both outputs read the checkpoint.
+    decoded = P.decode_payloads(P.unique_responses(responses)).checkpoint(eager=True)
     if on_error == "fail":
         P.require_valid(decoded)
     elif quarantine_uri:
