@@ -204,3 +204,32 @@ def object_store_sink(spark: SparkSession, folder: str, bucket_root: str | None
     finally:
         quotes.unpersist()
     return spark.createDataFrame(counts, "attempt_id bigint, n_records bigint")
+
+
+def catchup_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the scheduled days missed since the stored history stopped, in order.
+
+    Missed runs are the scheduled run keys whose logical date lies after the
+    stored history's last date; each is represented by its latest attempt,
+    which must pass the argument checks. A run's data effect is a full
+    refresh from its own attempt's responses over its resolved window, so
+    applying them in logical-date order ends with the last run's snapshot;
+    the snapshots of all missed runs are built in one distributed job and
+    only that final state is committed. Without missed runs the warehouse
+    stays as it was.
+    """
+    from ratebook.plans import run_reports
+
+    store = _prior_store(spark, folder)
+    last_stored = tables.stored_history(spark, folder).agg(F.max("date").alias("d")).first()["d"]
+    runs = U.last_attempt_per_run(U.resolve_arguments(tables.run_requests(spark, folder)))
+    missed = runs.where(F.col("run_key").startswith("scheduled__") & F.col("last_error").isNull())
+    if last_stored is not None:
+        missed = missed.where(F.col("logical_date") > F.lit(last_stored))
+    final = missed.orderBy(F.col("logical_date").desc(), F.col("last_attempt_id").desc()).select(
+        F.col("last_attempt_id").alias("attempt_id")).limit(1)
+    snapshot = run_reports.attempt_history(spark, folder).join(final, "attempt_id").select(
+        "date", "currency", "rate")
+    if not snapshot.isEmpty():
+        S.seed_store(spark, store, snapshot)
+    return store.read_table(HISTORY_TABLE)
