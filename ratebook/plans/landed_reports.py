@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.constants import TRACKED_CODES
+from ratebook.functions.codes import canonical_rate
 from ratebook.operators import records as R
 from ratebook.sources import tables
 
@@ -115,7 +116,7 @@ def landing_overlap(spark: SparkSession, folder: str) -> DataFrame:
     so a file repeated many times costs one row per key.
     """
     clean = clean_records(spark, folder).select(
-        "date", "currency", "landing_file", F.col("rate"))
+        "date", "currency", "landing_file", canonical_rate(F.col("rate")).alias("rate")).distinct()
     per_key = clean.groupBy("date", "currency").agg(
         F.count_distinct("landing_file").cast("int").alias("n_files"),
         (F.count_distinct("rate") + F.max(F.col("rate").isNull().cast("int"))).cast("int").alias("n_rates"),
