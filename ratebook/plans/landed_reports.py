@@ -229,3 +229,15 @@ SELECT currency, count(*) AS n_lines, regexp_full_match(currency, '[A-Z]{3}') AS
        upper(regexp_replace(currency, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')) AS normalized
 FROM clean GROUP BY currency
 """
+
+PROJECT_HISTORY_SQL = CHECKED_LINES_SQL.replace(
+    "SELECT DISTINCT ON (landing_file, line_no) * FROM landed_records", "SELECT * FROM landed_records"
+) + "SELECT date, currency, rate FROM clean"
+
+CODE_NORMALIZED_HISTORY_SQL = CHECKED_LINES_SQL + """
+SELECT date, code AS currency, rate, CAST(count(DISTINCT currency) AS INTEGER) AS n_spellings
+FROM (SELECT date, currency, rate,
+             upper(regexp_replace(currency, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')) AS code FROM clean)
+WHERE regexp_full_match(code, '[A-Z]{3}')
+GROUP BY date, code, rate
+"""

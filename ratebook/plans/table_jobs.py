@@ -15,6 +15,7 @@ from ratebook.operators import payloads as P
 from ratebook.operators import records as R
 from ratebook.operators import runs as U
 from ratebook.plans import stages as S
+from ratebook.plans.landed_reports import CHECKED_LINES_SQL
 from ratebook.sources import landing as LND
 from ratebook.sources import object_store as OS
 from ratebook.sources import tables
@@ -233,3 +234,37 @@ def catchup_backfill(spark: SparkSession, folder: str) -> DataFrame:
     if not snapshot.isEmpty():
         S.seed_store(spark, store, snapshot)
     return store.read_table(HISTORY_TABLE)
+
+
+# Reference SQL (DuckDB dialect) for what the sink and merge jobs read back.
+
+HISTORY_READ_BACK_SQL = CHECKED_LINES_SQL + "SELECT date, currency, rate FROM history"
+
+JSON_LAYOUT_ROUNDTRIP_SQL = CHECKED_LINES_SQL + """
+SELECT layout, date, currency, rate FROM history, (VALUES ('lines'), ('array')) v(layout)
+"""
+
+FAILOVER_SINK_SQL = CHECKED_LINES_SQL + """
+SELECT t AS table_name, 'fallback' AS sink, (SELECT count(*) FROM history) AS n_rows
+FROM (VALUES ('historical_data_df'), ('currency_df')) v(t)
+"""
+
+HISTORY_MONTH_PARTITIONS_SQL = CHECKED_LINES_SQL + """
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS n_rows,
+       CAST(count(DISTINCT currency) AS INTEGER) AS n_currencies, min(date) AS first_date, max(date) AS last_date
+FROM history GROUP BY 1
+"""
+
+HISTORY_UPSERT_SQL = CHECKED_LINES_SQL + """
+SELECT w.date, w.currency, w.rate FROM warehouse_history w
+WHERE NOT EXISTS (SELECT 1 FROM history h WHERE h.date = w.date AND h.currency = w.currency)
+UNION ALL
+SELECT date, currency, rate FROM history
+"""
+
+REFRESH_RANGE_SQL = CHECKED_LINES_SQL + """
+SELECT date, currency, rate FROM warehouse_history
+WHERE date NOT BETWEEN DATE '2024-01-15' AND DATE '2024-06-10'
+UNION ALL
+SELECT date, currency, rate FROM history WHERE date BETWEEN DATE '2024-01-15' AND DATE '2024-06-10'
+"""

@@ -5,6 +5,7 @@ import pytest
 from ratebook.plans import landed_reports as L
 from ratebook.plans import quote_reports as Q
 from ratebook.plans import run_reports as U
+from ratebook.plans import table_jobs as T
 from tests.helpers import assert_same
 
 CASES = [
@@ -28,6 +29,14 @@ CASES = [
     (U.landing_uri, U.LANDING_URI_SQL),
     (U.retry_outcome, U.RETRY_OUTCOME_SQL),
     (U.late_landings, U.LATE_LANDINGS_SQL),
+    (L.project_history, L.PROJECT_HISTORY_SQL),
+    (L.code_normalized_history, L.CODE_NORMALIZED_HISTORY_SQL),
+    (T.jdbc_sink, T.HISTORY_READ_BACK_SQL),
+    (T.json_layout_roundtrip, T.JSON_LAYOUT_ROUNDTRIP_SQL),
+    (T.failover_sink, T.FAILOVER_SINK_SQL),
+    (T.history_month_partitions, T.HISTORY_MONTH_PARTITIONS_SQL),
+    (T.history_upsert, T.HISTORY_UPSERT_SQL),
+    (T.refresh_range, T.REFRESH_RANGE_SQL),
 ]
 
 
