@@ -147,3 +147,20 @@ def top_codes(lines: DataFrame, k: int = 10) -> DataFrame:
     """The k codes with the most lines; counts combine map-side in one pass."""
     counts = lines.groupBy("currency").agg(F.count(F.lit(1)).alias("est_lines"))
     return counts.orderBy(F.col("est_lines").desc(), F.col("currency").asc()).limit(k)
+
+
+def monthly_volatility(latest: DataFrame, codes=TRACKED_CODES) -> DataFrame:
+    """Per code and month: daily log returns between consecutive quoted dates.
+
+    n_returns counts the returns whose later date falls in the month;
+    volatility is their sample standard deviation (null below two returns)
+    and max_abs_return their largest magnitude.
+    """
+    w = Window.partitionBy("currency").orderBy("date")
+    ret = positive_rates(latest, codes).select(
+        "currency", "date", F.log(F.col("rate") / F.lag("rate").over(w)).alias("r"))
+    return ret.where(F.col("r").isNotNull()).groupBy("currency", month_start(F.col("date")).alias("month")).agg(
+        F.count(F.lit(1)).alias("n_returns"),
+        F.stddev_samp("r").alias("volatility"),
+        F.max(F.abs("r")).alias("max_abs_return"),
+    )

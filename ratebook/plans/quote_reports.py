@@ -121,3 +121,8 @@ FROM gaps GROUP BY 1
 """
 
 QUOTE_GAPS_SQL = QUOTE_GAPS_SQL + "SELECT currency, date FROM gaps"
+
+
+def rate_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly volatility of each tracked code's resolved daily rates."""
+    return Q.monthly_volatility(latest_quote(spark, folder), TRACKED_CODES)
