@@ -139,7 +139,7 @@ def delivery_duplicates(spark: SparkSession, folder: str) -> DataFrame:
         "source", "n_rows", "n_distinct", (F.col("n_rows") - F.col("n_distinct")).alias("n_repeated"))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their own names) stating
+# Specification SQL (DuckDB dialect, tables as views under their own names) stating
 # what the jobs above return; the tests compare each job with its statement.
 CHECKED_LINES_SQL = """
 WITH lines AS (

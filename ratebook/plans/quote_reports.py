@@ -95,7 +95,7 @@ def approx_top_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect) for the gap reports over the landed history.
+# Specification SQL (DuckDB dialect) for the gap reports over the landed history.
 QUOTE_GAPS_SQL = """
 WITH clean AS (
   SELECT DISTINCT CAST(strptime(date, '%Y-%m-%d') AS DATE) AS date, currency

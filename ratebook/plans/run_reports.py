@@ -110,7 +110,7 @@ def attempt_history(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the argument checks and what derives from them.
+# Specification SQL (DuckDB dialect) for the argument checks and what derives from them.
 RESOLVED_RUNS_SQL = """
 WITH resolved AS (
   SELECT *,

@@ -236,7 +236,7 @@ def catchup_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return store.read_table(HISTORY_TABLE)
 
 
-# Reference SQL (DuckDB dialect) for what the sink and merge jobs read back.
+# Specification SQL (DuckDB dialect) for what the sink and merge jobs read back.
 
 HISTORY_READ_BACK_SQL = CHECKED_LINES_SQL + "SELECT date, currency, rate FROM history"
 

@@ -10,6 +10,7 @@ T0 = dt.datetime(2024, 5, 7, tzinfo=dt.timezone.utc)
 
 
 def _lines(spark, rows):
+    """Landed lines of one made-up file from (date text, code, rate) triples."""
     return spark.createDataFrame(
         [("f1", i + 1, 1, T0, d, c, r) for i, (d, c, r) in enumerate(rows)], LANDED_SCHEMA)
 

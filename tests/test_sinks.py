@@ -22,6 +22,7 @@ D = dt.date
 
 @pytest.fixture()
 def history(spark):
+    # Made-up rates.
     rows = [(D(2024, 1, 31), "USD", 1.08), (D(2024, 2, 1), "USD", None), (D(2024, 2, 1), "USD", 1.09),
             (D(2024, 3, 15), "GBP", 0.86), (D(2024, 6, 30), "JPY", 160.0), (D(2024, 7, 1), "JPY", 161.0)]
     return spark.createDataFrame(rows, HISTORY_SCHEMA)

@@ -1,4 +1,4 @@
-"""Each job with a reference SQL statement returns exactly that statement's rows."""
+"""Each job with a specification SQL statement returns exactly that statement's rows."""
 
 import pytest
 
@@ -42,6 +42,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_specification_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), folder, sql)
