@@ -37,10 +37,13 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    n = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= n:
+    try:
+        n = df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input's layout.
         return df
-    return df.repartition(n, *keys)
+    return df if have >= n else df.repartition(n, *keys)
 
 
 def unique_responses(responses: DataFrame) -> DataFrame:

@@ -81,10 +81,10 @@ def load_warehouse(spark: SparkSession, lines: DataFrame, store, quarantine_uri:
     clean = R.clean_lines(checked)
     if codes is not None:
         clean = R.filter_codes(clean, codes)
-    history = R.dedup_exact(clean)
+    history = R.dedup_exact(clean).persist()
     if not allow_empty and history.isEmpty():
+        history.unpersist()
         raise EmptySnapshotError("the landing holds no clean record; the warehouse is left as it was")
-    history = history.persist()
     try:
         store.write_tables({
             HISTORY_TABLE: history,

@@ -156,9 +156,10 @@ def _derby_store(spark: SparkSession, creds) -> JdbcStore:
 
 
 def jdbc_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the history table over JDBC twice; read the table back."""
+    """Replace the stored history table over JDBC with the landed history, twice; read it back."""
     hist = R.history_from_landed(tables.landed(spark, folder))
     store = _derby_store(spark, _db_creds(spark, folder))
+    store.write_tables({HISTORY_TABLE: tables.stored_history(spark, folder)})
     store.write_tables({HISTORY_TABLE: hist})
     store.write_tables({HISTORY_TABLE: hist})
     return store.read_table(HISTORY_TABLE).select(

@@ -134,7 +134,8 @@ def latest_upsert(spark: SparkSession, source: str, store: ParquetStore, table:
 
     The merge takes, per key, the quote of the latest (fetched_at,
     response_id) among the stored row and the batch, so replaying a batch
-    after a restart changes nothing.
+    after a restart changes nothing. Each commit rewrites the table, whose
+    size is bounded by the calendar: one row per quoted day and code.
     """
     decoded = P.decode_payloads(response_stream(spark, source, max_files))
     quotes = P.flatten_quotes(P.valid_payloads(decoded), keep=("response_id", "fetched_at"))
