@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ratebook.constants import TRACKED_CODES
 from ratebook.functions.json_payload import last_wins, object_entries, strict_date
+from ratebook.sources.tables import spread
 
 # Reasons a response is not a usable payload, in the order they are checked.
 PAYLOAD_ERRORS = (
@@ -28,24 +29,6 @@ class InvalidPayloadError(ValueError):
     """Raised when a run meets a response that is not a usable rate payload."""
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition a batch input over the cluster's cores when it has fewer partitions.
-
-    JSON decoding is CPU-bound; a few large input files would otherwise
-    decode in a few tasks. Inputs already split into many partitions (the
-    normal case on a cluster) and streams are returned unchanged.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        n = df.sparkSession.sparkContext.defaultParallelism
-        have = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the input's layout.
-        return df
-    return df if have >= n else df.repartition(n, *keys)
-
-
 def unique_responses(responses: DataFrame) -> DataFrame:
     """One row per response_id; repeated deliveries are identical copies.
 
