@@ -9,8 +9,12 @@ scheduled daily ingest becomes a resumable stream.
 
 Deduplicating streams keep one state entry per distinct key in the state
 store. Without a lateness bound that state grows with the distinct history
-(bounded by days x currencies x revisions); with one, old keys are evicted
-and records older than the bound are dropped.
+(bounded by days x currencies x revisions) or, for line and response
+deduplication, with the lines and responses seen; with one, old keys are
+evicted and records older than the bound are dropped. So that large state
+lives on executor disk rather than in the JVM heap, stateful streams use the
+RocksDB state store with changelog checkpointing unless the session already
+names a state store provider.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +28,25 @@ from ratebook.schemas import LANDED_SCHEMA, RESPONSE_SCHEMA
 from ratebook.sources.warehouse import ParquetStore
 
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+CHANGELOG_KEY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB where the session names no provider.
+
+    A query records its provider in its checkpoint when it first starts, so
+    a resumed query keeps the store it began with.
+    """
+    if spark.conf.get(STATE_PROVIDER_KEY, None) is None:
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+        if spark.conf.get(CHANGELOG_KEY, None) is None:
+            spark.conf.set(CHANGELOG_KEY, "true")
+
+
 def landed_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
+    use_disk_state(spark)
     reader = spark.readStream.schema(LANDED_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -32,6 +54,7 @@ def landed_stream(spark: SparkSession, source: str, max_files: int | None = None
 
 
 def response_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
+    use_disk_state(spark)
     reader = spark.readStream.schema(RESPONSE_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
