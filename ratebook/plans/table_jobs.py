@@ -20,7 +20,7 @@ from ratebook.sources import landing as LND
 from ratebook.sources import object_store as OS
 from ratebook.sources import tables
 from ratebook.sources.warehouse import JdbcStore, ParquetStore, RefusingStore, write_with_failover
-from ratebook.sources.workspace import checkpoint_root, new_folder
+from ratebook.sources.workspace import checkpoint_root, child_names, new_folder, remove_own_folder
 
 
 def _valid_quotes(spark, folder, keep=("response_id",)):
@@ -184,27 +184,48 @@ def failover_sink(spark: SparkSession, folder: str) -> DataFrame:
 def object_store_sink(spark: SparkSession, folder: str, bucket_root: str | None = None) -> DataFrame:
     """Land each valid s3 attempt's records in its bucket; count what is read back.
 
+    The quotes of all s3 attempts are decoded once and staged in one
+    distributed write, one folder per attempt, range-partitioned on
+    (attempt_id, date) so a large attempt spreads over many tasks. Each
+    landing then reads only its own staged folder, so the total work grows
+    with the data, not with attempts times data. Attempts sharing a bucket
+    are landed one after another (each read back before the next writes),
+    as a bucket's S3A settings hold one attempt's credentials at a time;
+    different buckets land concurrently.
+
     ``bucket_root`` stands in for s3a:// when no S3 connector is deployed:
     bucket b's objects then live under ``{bucket_root}/b``.
     """
     resolved = U.resolve_arguments(tables.run_requests(spark, folder))
     s3 = resolved.where((F.col("target_kind") == "s3") & F.col("error").isNull())
+    # One row per run attempt: metadata whose size follows the run schedule, not the data.
     attempts = s3.select("attempt_id", "s3_bucket", "target_path", "landing_name", "s3_creds").collect()
-    quotes = _valid_quotes(spark, folder, keep=("attempt_id",)).persist()
     root = bucket_root or new_folder(spark, "buckets")
+    staged = new_folder(spark, "s3-staged")
+    quotes = _valid_quotes(spark, folder, keep=("attempt_id",)).join(
+        s3.select("attempt_id"), "attempt_id", "left_semi")
+    quotes.repartitionByRange("attempt_id", "date").write.mode("overwrite").partitionBy(
+        "attempt_id").parquet(staged)
+    present = set(child_names(spark, staged))
+    empty = spark.createDataFrame([], "date date, currency string, rate double")
 
     def land(a):
-        recs = quotes.where(F.col("attempt_id") == a["attempt_id"]).drop("attempt_id")
+        part = f"attempt_id={a['attempt_id']}"
+        recs = spark.read.parquet(f"{staged}/{part}") if part in present else empty
         uri = f"{root}/{a['s3_bucket']}/{(a['target_path'] or '').strip('/')}/{a['landing_name']}"
         OS.land_in_bucket(spark, recs, a["s3_bucket"], a["target_path"], a["landing_name"],
                           a["s3_creds"].asDict(), uri=uri)
         return a["attempt_id"], LND.read_landing(spark, uri).count()
 
+    by_bucket = {}
+    for a in sorted(attempts, key=lambda r: r["attempt_id"]):
+        by_bucket.setdefault(a["s3_bucket"], []).append(a)
     try:
         with ThreadPoolExecutor(max_workers=8) as pool:
-            counts = list(pool.map(land, attempts))
+            counts = [c for group in pool.map(lambda g: [land(a) for a in g], by_bucket.values())
+                      for c in group]
     finally:
-        quotes.unpersist()
+        remove_own_folder(spark, staged)
     return spark.createDataFrame(counts, "attempt_id bigint, n_records bigint")
 
 
