@@ -11,12 +11,15 @@ Deduplicating streams keep one state entry per distinct key in the state
 store. Without a lateness bound that state grows with the distinct history
 (bounded by days x currencies x revisions) or, for line and response
 deduplication, with the lines and responses seen; with one, old keys are
-evicted and records older than the bound are dropped. So that large state
-lives on executor disk rather than in the JVM heap, stateful streams use the
-RocksDB state store with changelog checkpointing unless the session already
-names a state store provider.
+evicted and records older than the bound are dropped. Each query picks its
+state store by that bound, unless the session already names a provider:
+state that grows with the data (line and response keys) lives on executor
+disk in RocksDB with changelog checkpointing; state bounded by the calendar
+stays in the default in-memory store, which commits small state faster.
 """
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,20 +36,33 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 CHANGELOG_KEY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
-def use_disk_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB where the session names no provider.
+HDFS_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
 
-    A query records its provider in its checkpoint when it first starts, so
-    a resumed query keeps the store it began with.
+@contextmanager
+def state_store(spark: SparkSession, grows_with_data: bool):
+    """Start the queries inside this block on a state store fitting their state.
+
+    A query copies the session settings when it starts and records its
+    provider in its checkpoint, so a resumed query keeps the store it began
+    with; the session's own choice, if any, is left alone.
     """
-    if spark.conf.get(STATE_PROVIDER_KEY, None) is None:
-        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
-        if spark.conf.get(CHANGELOG_KEY, None) is None:
-            spark.conf.set(CHANGELOG_KEY, "true")
+    if spark.conf.get(STATE_PROVIDER_KEY, None) is not None:
+        yield
+        return
+    spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER if grows_with_data else HDFS_PROVIDER)
+    set_changelog = grows_with_data and spark.conf.get(CHANGELOG_KEY, None) is None
+    if set_changelog:
+        spark.conf.set(CHANGELOG_KEY, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_PROVIDER_KEY)
+        if set_changelog:
+            spark.conf.unset(CHANGELOG_KEY)
 
 
 def landed_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
-    use_disk_state(spark)
     reader = spark.readStream.schema(LANDED_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -54,25 +70,27 @@ def landed_stream(spark: SparkSession, source: str, max_files: int | None = None
 
 
 def response_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
-    use_disk_state(spark)
     reader = spark.readStream.schema(RESPONSE_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(source)
 
 
-def _append(df: DataFrame, path: str, checkpoint: str):
-    return (df.writeStream.format("parquet").outputMode("append")
-            .option("path", path).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+def _append(df: DataFrame, path: str, checkpoint: str, grows_with_data: bool = True):
+    with state_store(df.sparkSession, grows_with_data):
+        return (df.writeStream.format("parquet").outputMode("append")
+                .option("path", path).option("checkpointLocation", checkpoint)
+                .trigger(availableNow=True).start())
 
 
-def _into_store(df: DataFrame, store: ParquetStore, table: str, checkpoint: str, mode: str = "complete"):
+def _into_store(df: DataFrame, store: ParquetStore, table: str, checkpoint: str, mode: str = "complete",
+                grows_with_data: bool = True):
     """Commit each micro-batch's full result as the table's next version."""
     def commit(batch: DataFrame, batch_id: int) -> None:
         store.write_tables({table: batch})
-    return (df.writeStream.outputMode(mode).foreachBatch(commit)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    with state_store(df.sparkSession, grows_with_data):
+        return (df.writeStream.outputMode(mode).foreachBatch(commit)
+                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def _await(*queries) -> None:
@@ -98,7 +116,8 @@ def ingest_history(spark: SparkSession, source: str, target: str, checkpoint: st
                  .drop("_t"))
     else:
         clean = clean.dropDuplicates(["date", "currency", "rate"])
-    queries = [_append(clean, target, f"{checkpoint}/history")]
+    # Keys are distinct history rows: bounded by days x currencies x revisions.
+    queries = [_append(clean, target, f"{checkpoint}/history", grows_with_data=False)]
     if quarantine:
         rejected = R.rejected_lines(checked).select(
             "landing_file", "line_no", F.col("raw_date").alias("date"), "currency", "rate", "reason"
@@ -183,7 +202,7 @@ def currency_counts(spark: SparkSession, source: str, store: ParquetStore, table
         "date", "currency", canonical_rate(F.col("rate")).alias("rate"))
     counts = clean.dropDuplicates(["date", "currency", "rate"]).groupBy("currency").agg(
         F.count(F.lit(1)).alias("n_rows"))
-    _await(_into_store(counts, store, table, checkpoint))
+    _await(_into_store(counts, store, table, checkpoint, grows_with_data=False))
 
 
 def run_progress(spark: SparkSession, source: str, store: ParquetStore, table: str,
@@ -235,7 +254,9 @@ def snapshot_refresh(spark: SparkSession, source: str, store: ParquetStore, tabl
         finally:
             snap.unpersist()
 
-    _await(recs.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
-           .trigger(availableNow=True).start())
+    with state_store(spark, grows_with_data=True):
+        query = (recs.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+    _await(query)
 
 

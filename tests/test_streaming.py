@@ -49,3 +49,26 @@ def test_running_counts_update_in_place(spark):
         ingest.currency_counts(spark, src, store, "counts", ckpt, max_files=1)
     got = {r.currency: r.n_rows for r in store.read_table("counts").collect()}
     assert got == {"USD": 2, "GBP": 1, "usd": 1}
+
+
+def test_state_store_follows_state_bound(spark):
+    key = ingest.STATE_PROVIDER_KEY
+    assert spark.conf.get(key, None) is None
+    with ingest.state_store(spark, grows_with_data=True):
+        assert spark.conf.get(key) == ingest.ROCKSDB_PROVIDER
+        assert spark.conf.get(ingest.CHANGELOG_KEY) == "true"
+    with ingest.state_store(spark, grows_with_data=False):
+        assert spark.conf.get(key) == ingest.HDFS_PROVIDER
+    assert spark.conf.get(key, None) is None
+    assert spark.conf.get(ingest.CHANGELOG_KEY, None) is None
+
+
+def test_state_store_keeps_session_choice(spark):
+    key = ingest.STATE_PROVIDER_KEY
+    spark.conf.set(key, ingest.HDFS_PROVIDER)
+    try:
+        with ingest.state_store(spark, grows_with_data=True):
+            assert spark.conf.get(key) == ingest.HDFS_PROVIDER
+        assert spark.conf.get(key) == ingest.HDFS_PROVIDER
+    finally:
+        spark.conf.unset(key)
