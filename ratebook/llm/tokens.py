@@ -8,7 +8,7 @@ from functools import lru_cache
 import regex
 
 #: Entries that each cache holds before it starts afresh.
-WORDS, PIECES = 250_000, 400_000
+WORDS, PIECES = 200_000, 300_000
 
 
 def default_vocabulary() -> str:
@@ -23,7 +23,7 @@ class _Pieces(dict):
         self.split, self.tokenize = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
 
     def __missing__(self, piece: str) -> bytes:
-        parts = [piece] if piece.isascii() else [x for x, _ in self.split(piece)]
+        parts = [piece] if piece.isascii() and piece.isprintable() else [x for x, _ in self.split(piece)]
         if len(self) >= PIECES:
             self.clear()
         self[piece] = ids = array("I", [t.id for part in parts for t in self.tokenize(part)]).tobytes()
@@ -44,23 +44,30 @@ class TokenIds(dict):
         self.tokenizer = Tokenizer.from_file(vocabulary)
         steps = json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"]
         self.cut = regex.compile(steps[0]["pattern"]["Regex"]).findall
-        self.special = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.pieces = _Pieces(self.tokenizer)
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        if any(s in text for s in self.special) or (not text.isascii() and max(text) >= "ɐ"):
-            ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        if not text.isascii() and max(text) >= "ɐ":
+            ids = self._plain(text)
         else:
-            ids = b"".join([self.pieces[x] for x in self.cut(text.lower())])
+            pieces = self.cut(text.lower())
+            ids = self.pieces[pieces[0]] if len(pieces) == 1 else b"".join([self.pieces[x] for x in pieces])
         if len(self) >= WORDS:
             self.clear()
         self[word] = ids
         return ids
 
+    def _plain(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
     def encode(self, text: str | None) -> bytes:
         """Little-endian unsigned 32-bit ids; none for null."""
-        return b"".join(map(self.__getitem__, (text or "").encode().split()))
+        text = text or ""
+        if any(s in text for s in self.special):
+            return self._plain(text)
+        return b"".join(map(self.__getitem__, text.encode().lower().split()))
 
 
 @lru_cache(maxsize=1)
