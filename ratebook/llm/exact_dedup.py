@@ -48,35 +48,37 @@ def stream_state(spark: SparkSession, arrivals: str, schema, folder: str, files_
         "digest", F.col("latest.stays.doc_id").alias("keep_id"), "latest.stays.locator", "latest.group_size")
 
 
-def exact_duplicates(documents: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
+def exact_duplicates(documents: DataFrame, locator: Column | None = None, digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """Rows (doc_id, digest, keep_id, group_size): the document that stays for each text.
 
     Texts are equal when their bytes are; null counts as empty. Of equal texts the one
     with the largest doc_id stays. Rows that repeat a doc_id and its text share a
-    verdict and both count. Other columns are ignored; no documents give no rows.
+    verdict and both count. ``locator`` says where a document's content lies, such as
+    its file. Other columns are ignored; no documents give no rows.
     """
     spark = documents.sparkSession
+    locator = locator if locator is not None else F.lit("")
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    seen = texts.select("doc_id", digest(F.col("text")).alias("digest"), F.input_file_name().alias("locator"))
+    seen = texts.select("doc_id", digest(F.col("text")).alias("digest"), locator.alias("locator"))
     folder = new_folder(spark, "exact-dedup")
     seen.write.parquet(f"{folder}/arrivals")
     seen = spark.read.schema(seen.schema).parquet(f"{folder}/arrivals")
     state = stored(stream_state(spark, f"{folder}/arrivals", seen.schema, folder), "digests")
 
     hits = seen.join(state.where("group_size > 1").select("digest"), "digest", "left_semi").select("doc_id", "digest").distinct()
-    by_bytes = texts.join(hits, "doc_id").groupBy("digest", "text").agg(
+    texts = texts.withColumn("digest", digest(F.col("text"))).join(hits, ["doc_id", "digest"])
+    by_bytes = texts.groupBy("digest", "text").agg(
         F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     clashing = stored(by_bytes.groupBy("digest").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1"), "clashes")
     verdicts = seen.join(state, "digest").select("doc_id", "digest", "keep_id", "group_size")
     if clashing.isEmpty():
         return verdicts
-    split = (texts.join(hits.join(clashing, "digest", "left_semi"), "doc_id").join(by_bytes, ["digest", "text"])
-             .select("doc_id", "digest", "keep_id", "group_size"))
+    split = texts.join(clashing, "digest", "left_semi").join(by_bytes, ["digest", "text"]).select("doc_id", "digest", "keep_id", "group_size")
     return verdicts.join(clashing, "digest", "left_anti").select(split.columns).union(split)
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays for each text of the documents table, with the text's SHA-256."""
-    found = exact_duplicates(read_documents(spark, folder))
+    found = exact_duplicates(read_documents(spark, folder), F.input_file_name())
     return found.select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
                         F.col("digest").alias("text_sha256"))
