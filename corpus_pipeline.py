@@ -18,9 +18,12 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
-    found = exact_dedup.exact_duplicates(docs)
-    return docs.join(found.where("doc_id != keep_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each text, and one of rows that repeat a doc_id and its text."""
+    found = stored(exact_dedup.exact_duplicates(docs), "exact-verdicts")
+    kept = docs.join(found.where("doc_id != keep_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    repeated = found.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id")
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once.select(docs.columns))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,9 +34,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents as often as the mix of their sources does; a repeated document is a repeated row."""
-    copies = mixing.Mix(docs).copies().where("copies > 0").select(F.col("doc_id").alias("_doc_id"), "copies")
+    copies = mixing.Mix(docs).copies().groupBy(F.col("doc_id").alias("_doc_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
     taken = docs.join(copies, F.col("doc_id") == F.col("_doc_id"))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*(docs[c] for c in docs.columns))
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
