@@ -7,8 +7,13 @@ from functools import lru_cache
 
 import regex
 
-#: Entries that each cache holds before it starts afresh.
-WORDS, PIECES = 200_000, 300_000
+#: Words of each of the two generations of the cache, and pieces of words.
+WORDS, PIECES = 300_000, 50_000
+#: Punctuation that often ends a word, without the apostrophes that the vocabularies' patterns treat apart.
+ENDINGS = "!$%&*+,-./:;?|)]"
+#: Characters that stand for bytes in byte-level vocabularies: printable ones for themselves, the others from 256 on.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTES = {b: 256 + i for i, b in enumerate(sorted({*range(256)} - {*PRINTABLE}))}
 
 
 def default_vocabulary() -> str:
@@ -17,25 +22,28 @@ def default_vocabulary() -> str:
 
 
 class _Pieces(dict):
-    """Ids of lower-case pieces that the vocabulary's pattern cuts words into."""
+    """Ids of the lower-case pieces that the vocabulary's pattern cuts words into."""
 
-    def __init__(self, tokenizer):
-        self.split, self.tokenize = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+    def __init__(self, tokenize):
+        self.tokenize = tokenize
 
     def __missing__(self, piece: str) -> bytes:
-        parts = [piece] if piece.isascii() and piece.isprintable() else [x for x, _ in self.split(piece)]
         if len(self) >= PIECES:
             self.clear()
-        self[piece] = ids = array("I", [t.id for part in parts for t in self.tokenize(part)]).tobytes()
+        self[piece] = ids = self.ids(piece)
         return ids
 
+    def ids(self, piece: str) -> bytes:
+        return array("I", [t.id for t in self.tokenize(piece.encode().decode("latin-1").translate(BYTES))]).tobytes()
+
 
 class TokenIds(dict):
     """Encodes texts as the tokenizer does, without special tokens, into 32-bit ids.
 
-    For tokenizers that drop white space and lower the case, so a text's ids are those
-    of its words one after the other. Words of Latin letters are cut by the
-    tokenizer's own pattern; any other word goes through the tokenizer as it is.
+    For byte-level tokenizers that drop white space and lower the case, so a text's ids are
+    those of its words one after the other. Words of Latin letters are cut by the
+    tokenizer's own pattern; any other word goes through the tokenizer as it is. Words are
+    cached in two generations, so that those in use stay when the cache is full.
     """
 
     def __init__(self, vocabulary: str):
@@ -45,20 +53,30 @@ class TokenIds(dict):
         steps = json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"]
         self.cut = regex.compile(steps[0]["pattern"]["Regex"]).findall
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pieces = _Pieces(self.tokenizer)
+        self.pieces = _Pieces(self.tokenizer.model.tokenize)
+        self.older: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        if not text.isascii() and max(text) >= "ɐ":
-            ids = self._plain(text)
-        else:
-            pieces = self.cut(text.lower())
-            ids = self.pieces[pieces[0]] if len(pieces) == 1 else b"".join([self.pieces[x] for x in pieces])
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self._word(word)
         if len(self) >= WORDS:
+            self.older = dict(self)
             self.clear()
         self[word] = ids
         return ids
 
+    def _word(self, word: bytes) -> bytes:
+        text = word.decode()
+        if not text.isascii():
+            if max(text) >= "ɐ":
+                return self._plain(text)
+            text = text.lower()
+        stem = text.rstrip(ENDINGS)
+        if stem.isalpha():  # letters are one piece, the punctuation after them another
+            return self.pieces.ids(text) if stem == text else self[stem.encode()] + self.pieces[text[len(stem) :]]
+        return b"".join([self.pieces[x] for x in self.cut(text)])
+
     def _plain(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
