@@ -21,7 +21,7 @@ def normalize_code(code: Column) -> Column:
 
 def is_well_formed(code: Column) -> Column:
     """True iff the text is exactly three letters A to Z."""
-    return F.coalesce(code.rlike(r"^[A-Z]{3}$"), F.lit(False))
+    return F.coalesce(code.rlike(r"^[A-Z]{3}\z"), F.lit(False))
 
 
 def canonical_rate(rate: Column) -> Column:

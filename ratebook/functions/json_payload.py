@@ -26,6 +26,10 @@ def last_wins(entries: Column) -> Column:
     )
 
 
+# Standard JSON only: the reader would also take single quotes and bare NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def object_entries(text: Column, value_type: str = "STRING") -> Column:
     """Entries of a JSON object as (key, value) in body order, repeats kept.
 
@@ -33,16 +37,25 @@ def object_entries(text: Column, value_type: str = "STRING") -> Column:
     null when any value is neither a JSON number nor null. Null when the
     text is not a JSON object.
     """
-    return F.map_entries(F.from_json(text, f"MAP<STRING, {value_type}>"))
+    return F.map_entries(F.from_json(text, f"MAP<STRING, {value_type}>", STRICT_JSON))
 
 
-def is_whole_object(text: Column) -> Column:
-    """True when the text, blanks aside, starts with '{' and ends with '}'.
+def document_entries(text: Column) -> Column:
+    """Entries of a text that is exactly one JSON object, else null or without an ``end`` entry.
 
-    The JSON reader stops after the first value; this rejects trailing text.
+    The reader stops after the first value, so the text is read as a member of an
+    object whose last member is ``end``: anything after the text hides it. A string
+    that spells an object, which the next level could not tell from one, gets a
+    leading underscore.
     """
-    t = F.trim(text)
-    return t.startswith("{") & t.endswith("}")
+    marked = F.regexp_replace(text, r"(:\s*\")(?=(?:\s|\\[ntr])*(?:\{|\\u007[bB]))", "$1_")
+    wrapped = F.concat(F.lit('{"document":'), marked, F.lit(',"end":{}}'))
+    return F.map_entries(F.from_json(wrapped, "MAP<STRING, MAP<STRING, STRING>>", STRICT_JSON))
+
+
+def spelled_entries(text: Column) -> Column:
+    """Entries of a JSON object without blanks, as text; strings keep a leading underscore, so only numbers look like ones."""
+    return object_entries(F.regexp_replace(text, r'(?<=":)"(?!:)', '"_'))
 
 
 def strict_date(text: Column) -> Column:
@@ -52,6 +65,6 @@ def strict_date(text: Column) -> Column:
     all give null.
     """
     return F.when(
-        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
         F.try_to_date(text, "yyyy-MM-dd"),
     )

@@ -9,12 +9,11 @@ inside one stage without a shuffle.
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.constants import TRACKED_CODES
-from ratebook.functions.json_payload import last_wins, object_entries, strict_date
-from ratebook.sources.tables import spread
+from ratebook.functions.json_payload import document_entries, last_wins, object_entries, spelled_entries, strict_date
 
 # Reasons a response is not a usable payload, in the order they are checked.
 PAYLOAD_ERRORS = (
@@ -32,11 +31,19 @@ class InvalidPayloadError(ValueError):
 def unique_responses(responses: DataFrame) -> DataFrame:
     """One row per response_id; repeated deliveries are identical copies.
 
-    Copies are equal in every column, so a distinct over the columns the
-    decoder reads is a hash aggregate with map-side combining.
+    Copies are equal in every column. The one shuffle by response_id serves the
+    distinct and spreads the bodies, which are costly to decode, over the cores.
     """
     cols = [c for c in responses.columns if c in _KEEP or c in ("http_status", "body")]
-    return spread(responses.select(*cols), "response_id").distinct()
+    return responses.select(*cols).repartition("response_id").distinct()
+
+
+def _numbers(spelled: Column) -> Column:
+    """The entries with their values as numbers; null if one is neither a number nor null."""
+    number = lambda e: e["value"].try_cast("double")
+    return F.when(
+        ~F.exists(spelled, lambda e: e["value"].isNotNull() & number(e).isNull()),
+        F.transform(spelled, lambda e: F.struct(e["key"].alias("key"), number(e).alias("value"))))
 
 
 def decode_payloads(responses: DataFrame) -> DataFrame:
@@ -49,43 +56,50 @@ def decode_payloads(responses: DataFrame) -> DataFrame:
     """
     keep = [c for c in responses.columns if c in _KEEP or c == "http_status"]
     body = F.col("body")
-    responses = spread(responses, "response_id")
-    s1 = responses.select(
-        *keep,
-        body.isNull().alias("_no_body"),
-        body.rlike(r"^\s*\{[\s\S]*\}\s*$").alias("_whole"),
-        object_entries(body).alias("_top"),
-    )
+    s0 = responses.select(*keep, document_entries(body).alias("_document"))
+    whole = (F.size("_document") == 2) & (F.element_at("_document", -1)["key"] == "end")
+    s1 = s0.select(*keep, F.when(whole, F.map_entries(F.element_at("_document", 1)["value"])).alias("_top"))
     s2 = s1.select(
-        *keep, "_no_body", "_whole",
+        *keep,
         F.col("_top").isNotNull().alias("_is_object"),
         object_entries(
             F.try_element_at(F.filter("_top", lambda e: e["key"] == "rates"), F.lit(-1))["value"]
         ).alias("_days_all"),
     )
-    s3 = s2.select(*keep, "_no_body", "_whole", "_is_object",
-                   last_wins(F.col("_days_all")).alias("_days_raw"))
+    s3 = s2.select(*keep, "_is_object", last_wins(F.col("_days_all")).alias("_days_raw"))
     s4 = s3.select(
-        *keep, "_no_body", "_whole", "_is_object",
+        *keep, "_is_object",
         F.transform(
             "_days_raw",
             lambda e: F.struct(
                 e["key"].alias("date_key"),
                 strict_date(e["key"]).alias("date"),
-                object_entries(e["value"]).isNotNull().alias("is_object"),
+                e["value"].alias("text"),
                 object_entries(e["value"], "DOUBLE").alias("quotes_all"),
             ),
         ).alias("_days"),
     )
+    # Only a day with a value that is no number is read again, as a later value may replace it.
     s5 = s4.select(
-        *keep, "_no_body", "_whole", "_is_object",
+        *keep, "_is_object",
+        F.transform(
+            "_days",
+            lambda d: F.struct(
+                d["date_key"].alias("date_key"), d["date"].alias("date"), d["quotes_all"].alias("quotes_all"),
+                F.when(d["quotes_all"].isNull(), spelled_entries(d["text"])).alias("spelled"),
+            ),
+        ).alias("_days"),
+    )
+    s6 = s5.select(
+        *keep, "_is_object",
         F.transform(
             "_days",
             lambda d: F.struct(
                 d["date_key"].alias("date_key"),
                 d["date"].alias("date"),
-                d["is_object"].alias("is_object"),
-                last_wins(d["quotes_all"]).alias("quotes"),
+                (d["quotes_all"].isNotNull() | d["spelled"].isNotNull()).alias("is_object"),
+                F.when(d["quotes_all"].isNotNull(), last_wins(d["quotes_all"])).otherwise(
+                    _numbers(last_wins(d["spelled"]))).alias("quotes"),
             ),
         ).alias("days"),
     )
@@ -94,16 +108,16 @@ def decode_payloads(responses: DataFrame) -> DataFrame:
     error = (
         F.when(status.isNull(), "no_response")
         .when((status < 200) | (status > 299), "bad_status")
-        .when(F.col("_no_body") | ~F.col("_is_object") | ~F.col("_whole"), "bad_json")
+        .when(~F.col("_is_object"), "bad_json")
         .when(d.isNull(), "no_rates")
         .when(F.size(d) == 0, "empty_rates")
         .when(F.exists(d, lambda x: x["date"].isNull()), "bad_date")
         .when(F.exists(d, lambda x: ~x["is_object"]), "bad_day")
         .when(F.exists(d, lambda x: x["quotes"].isNull()), "bad_rate")
     )
-    s6 = s5.select(*keep, "days", error.alias("error"))
+    s7 = s6.select(*keep, "days", error.alias("error"))
     ok = F.col("error").isNull()
-    decoded = s6.select(
+    decoded = s7.select(
         *keep, "error",
         F.when(ok, d).alias("days"),
         F.when(ok, F.size(d)).alias("n_days"),

@@ -7,6 +7,7 @@ from ratebook.constants import TRACKED_CODES
 from ratebook.functions.codes import canonical_rate
 from ratebook.operators import records as R
 from ratebook.sources import tables
+from ratebook.sources.workspace import new_folder
 
 
 def checked_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,9 +26,13 @@ def history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landing_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Every landed line once, typed when clean, with the reason it was set aside."""
-    return checked_lines(spark, folder).select(
-        "landing_file", "line_no", "date", "currency", "rate", "reason")
+    """Every landed line once, typed when clean, with the reason it was set aside.
+
+    The rejected lines are also written to a quarantine folder, as they were landed.
+    """
+    lines = checked_lines(spark, folder)
+    R.rejected_lines(lines).write.mode("overwrite").parquet(f"{new_folder(spark, 'quarantine')}/lines")
+    return lines.select("landing_file", "line_no", "date", "currency", "rate", "reason")
 
 
 def project_history(spark: SparkSession, folder: str) -> DataFrame:

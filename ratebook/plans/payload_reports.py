@@ -56,13 +56,8 @@ def window_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def all_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    """Quotes of every valid response, without first removing repeated deliveries.
-
-    Callers that deduplicate records afterwards do not need the response-level
-    shuffle: a repeated response only repeats identical quotes.
-    """
-    decoded = P.decode_payloads(tables.responses(spark, folder))
-    return P.flatten_quotes(P.valid_payloads(decoded))
+    """Quotes of every valid response, codes and dates only as the response gives them."""
+    return P.flatten_quotes(valid_payloads(spark, folder))
 
 
 def tracked_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,8 +66,7 @@ def tracked_history(spark: SparkSession, folder: str) -> DataFrame:
     The code filter is applied inside the nested day maps, before flattening,
     so only tracked quotes are ever exploded.
     """
-    decoded = P.valid_payloads(P.decode_payloads(tables.responses(spark, folder)))
-    tracked = P.filter_days_to_codes(decoded, TRACKED_CODES)
+    tracked = P.filter_days_to_codes(valid_payloads(spark, folder), TRACKED_CODES)
     return R.dedup_exact(P.flatten_quotes(tracked, keep=()))
 
 

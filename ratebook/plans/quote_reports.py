@@ -89,8 +89,8 @@ def approx_rate_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_codes(spark: SparkSession, folder: str) -> DataFrame:
-    lines = R.clean_lines(L.checked_lines(spark, folder))
-    return Q.top_codes(lines, 10)
+    """The ten code spellings with the most clean landed lines, estimated; repeated lines count once."""
+    return Q.top_codes(R.clean_lines(R.check_lines(tables.landed(spark, folder))), 10)
 
 
 

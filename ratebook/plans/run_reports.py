@@ -31,7 +31,7 @@ def landing_uri(spark: SparkSession, folder: str) -> DataFrame:
 
 def retry_outcome(spark: SparkSession, folder: str) -> DataFrame:
     """Per run key: attempts made and the outcome of the latest one."""
-    return U.last_attempt_per_run(resolved_runs(spark, folder))
+    return U.last_attempt_per_run(resolved_runs(spark, folder)).drop("window_start", "window_end")
 
 
 def _attempt_quotes(spark: SparkSession, folder: str):
@@ -100,7 +100,8 @@ def attempt_history(spark: SparkSession, folder: str) -> DataFrame:
     """Per valid attempt: its own quotes inside its resolved window, deduplicated."""
     attempts = U.valid_attempts(resolved_runs(spark, folder)).select(
         "attempt_id", "window_start", "window_end")
-    decoded = P.decode_payloads(tables.responses(spark, folder))
+    wanted = tables.responses(spark, folder).join(attempts.select("attempt_id"), "attempt_id", "left_semi")
+    decoded = P.decode_payloads(P.unique_responses(wanted))
     quotes = P.flatten_quotes(P.valid_payloads(decoded), keep=("attempt_id",))
     return (
         quotes.join(attempts, "attempt_id")

@@ -17,6 +17,7 @@ from ratebook.functions.dates import month_start
 from ratebook.operators import payloads as P
 from ratebook.operators import records as R
 from ratebook.sources import landing as LND
+from ratebook.sources import object_store as OS
 from ratebook.sources.workspace import checkpoint_root
 
 TARGET_KINDS = ("local", "s3")
@@ -45,26 +46,35 @@ def _uri_exists(spark: SparkSession, uri: str) -> bool:
 
 def prepare_history(spark: SparkSession, responses: DataFrame, target_kind: str, target_path: str,
                     name: str | None = None, codes=TRACKED_CODES, quarantine_uri: str | None = None,
-                    on_error: str = "flag", start=None, end=None) -> StageOneResult:
+                    on_error: str = "fail", start=None, end=None, bucket: str | None = None, s3_creds=None) -> StageOneResult:
     """Stage one. Lands all quotes of valid responses; returns them and the tracked ones.
 
-    on_error='fail' raises on the first invalid response instead of setting
-    it aside. start/end bound the quote dates, both inclusive.
+    An invalid response fails the run; with on_error='flag' it is set aside in
+    ``quarantine_uri`` with its reason. start/end bound the quote dates, both
+    inclusive. An ``s3`` landing needs a bucket and its credentials.
     """
     if target_kind not in TARGET_KINDS:
         raise LND.LandingError(f"unknown landing target {target_kind!r}")
+    if on_error not in ("fail", "flag") or on_error == "flag" and not quarantine_uri:
+        raise ValueError("on_error is 'fail', or 'flag' with a quarantine folder")
+    if target_kind == "s3":
+        OS.check_s3_args(bucket, s3_creds)
     checkpoint_root(spark)
     # Decoded once: the quarantine, the landing and both outputs read the checkpoint.
     decoded = P.decode_payloads(P.unique_responses(responses)).checkpoint(eager=True)
     if on_error == "fail":
         P.require_valid(decoded)
-    elif quarantine_uri:
+    else:
         P.invalid_payloads(decoded).write.mode("overwrite").parquet(quarantine_uri)
     quotes = P.flatten_quotes(P.valid_payloads(decoded))
     if start is not None or end is not None:
         quotes = R.filter_date_range(quotes, start or "0001-01-01", end or "9999-12-31")
-    uri = LND.landing_path(target_path, name or DEFAULT_LANDING_NAME)
-    LND.write_landing(quotes, uri, "lines")
+    name = name or DEFAULT_LANDING_NAME
+    if target_kind == "s3":
+        uri = OS.land_in_bucket(spark, quotes, bucket, target_path, name, s3_creds)
+    else:
+        uri = LND.landing_path(target_path, name)
+        LND.write_landing(quotes, uri, "lines")
     return StageOneResult(quotes, R.filter_codes(quotes, codes), uri, quarantine_uri)
 
 
@@ -110,26 +120,55 @@ def table_counts(store) -> DataFrame:
     return out
 
 
+def _fingerprint(responses: DataFrame) -> str:
+    """Tells which responses these are by their narrow columns, whatever their order."""
+    narrow = [c for c in responses.columns if c not in ("body", "request_url")]
+    total = F.sum(F.xxhash64(*narrow).cast("decimal(20,0)"))
+    n, total = responses.agg(F.count(F.lit(1)), F.coalesce(total, F.lit(0))).first()
+    return f"{n}-{int(total) % 2**64:016x}"
+
+
 def full_refresh(spark: SparkSession, responses: DataFrame, store, landing_root: str,
                  start, as_of, codes=None, allow_empty: bool = False,
                  stop_after_landing: bool = False) -> DataFrame:
     """Make the warehouse equal the snapshot of quotes dated in [start, as_of].
 
-    Lands the unfiltered quotes first (skipped when a complete landing for
-    the same arguments already exists, so a restart resumes), then loads,
-    optionally only ``codes``. as_of is always an argument, never the clock.
+    Lands the unfiltered quotes first, then loads, optionally only ``codes``. The
+    landing's name holds a fingerprint of the responses: a restart over the
+    same ones resumes from it, and any other response makes a new landing.
+    as_of is always an argument, never the clock.
     """
-    uri = LND.landing_path(landing_root, f"{DEFAULT_LANDING_NAME}_{start}_{as_of}")
+    name = f"{DEFAULT_LANDING_NAME}_{start}_{as_of}_{_fingerprint(responses)}"
+    uri = LND.landing_path(landing_root, name)
     if not _uri_exists(spark, f"{uri}/_SUCCESS"):
-        prepare_history(spark, responses, "local", landing_root,
-                        f"{DEFAULT_LANDING_NAME}_{start}_{as_of}",
-                        quarantine_uri=f"{landing_root}/quarantine_{start}_{as_of}",
-                        start=start, end=as_of)
+        prepare_history(spark, responses, "local", landing_root, name, on_error="flag",
+                        quarantine_uri=f"{landing_root}/quarantine_{name}", start=start, end=as_of)
     if stop_after_landing:
         raise RefreshInterrupted(f"stopped after landing {uri}")
     return load_landing(spark, uri, store, allow_empty=allow_empty, codes=codes)
 
 
+def catch_up(spark: SparkSession, missed: DataFrame, attempts: DataFrame, responses: DataFrame, store,
+             landing_root: str) -> DataFrame:
+    """Leave the warehouse as if every missed run had happened in the order of logical dates.
+
+    ``missed``: last_attempt_id, logical_date, window_start, window_end. A run is a
+    full refresh of its window from all responses that it or an earlier attempt
+    had fetched. Each replaces the one before, so only the last that finds a quote
+    has to run; earlier ones are tried only after an empty one.
+    """
+    started = attempts.select("attempt_id", "requested_at")
+    runs = missed.join(started, F.col("last_attempt_id") == F.col("attempt_id"))
+    order = [F.desc("logical_date"), F.desc("last_attempt_id")]
+    for run in runs.select("last_attempt_id", "logical_date", "requested_at", "window_start", "window_end").orderBy(*order).toLocalIterator():
+        seen = responses.join(started.where(F.col("requested_at") <= F.lit(run.requested_at)), "attempt_id", "left_semi")
+        try:
+            return full_refresh(spark, seen, store, landing_root, run.window_start, run.window_end)
+        except EmptySnapshotError:
+            continue
+    return store.read_table(HISTORY_TABLE)
+
+
 def seed_store(spark: SparkSession, store, history: DataFrame) -> None:
     """Commit a history (and its currency table) as a store's current contents."""
     store.write_tables({HISTORY_TABLE: history, CURRENCY_TABLE: R.project_currency(history)})

@@ -19,7 +19,7 @@ from ratebook.plans.landed_reports import CHECKED_LINES_SQL
 from ratebook.sources import landing as LND
 from ratebook.sources import object_store as OS
 from ratebook.sources import tables
-from ratebook.sources.warehouse import JdbcStore, ParquetStore, RefusingStore, write_with_failover
+from ratebook.sources.warehouse import JdbcStore, ParquetStore, RefusingStore, check_db_args, write_with_failover
 from ratebook.sources.workspace import checkpoint_root, child_names, new_folder, remove_own_folder
 
 
@@ -60,14 +60,18 @@ def json_layout_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 def prepare_history(spark: SparkSession, folder: str) -> DataFrame:
     """Stage one on the responses: the landed quotes and the whitelisted second output."""
     root = new_folder(spark, "stage-one")
-    res = S.prepare_history(spark, tables.responses(spark, folder), "local", root,
+    res = S.prepare_history(spark, tables.responses(spark, folder), "local", root, on_error="flag",
                             quarantine_uri=f"{root}/quarantine")
     return res.landed.select(F.lit("landed").alias("output"), "*").unionByName(
         res.filtered.select(F.lit("filtered").alias("output"), "*"))
 
 
 def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage two on the landed lines; rows per table and currency read back."""
+    """Stage two on the landed lines; rows per table and currency read back.
+
+    The database arguments of the run are checked before anything is read or written.
+    """
+    check_db_args(_db_creds(spark, folder))
     root = new_folder(spark, "stage-two")
     store = ParquetStore(spark, f"{root}/warehouse")
     S.load_warehouse(spark, tables.landed(spark, folder), store, quarantine_uri=f"{root}/quarantine")
@@ -234,28 +238,17 @@ def catchup_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
     Missed runs are the scheduled run keys whose logical date lies after the
     stored history's last date; each is represented by its latest attempt,
-    which must pass the argument checks. A run's data effect is a full
-    refresh from its own attempt's responses over its resolved window, so
-    applying them in logical-date order ends with the last run's snapshot;
-    the snapshots of all missed runs are built in one distributed job and
-    only that final state is committed. Without missed runs the warehouse
+    which must pass the argument checks. Without missed runs the warehouse
     stays as it was.
     """
-    from ratebook.plans import run_reports
-
     store = _prior_store(spark, folder)
     last_stored = tables.stored_history(spark, folder).agg(F.max("date").alias("d")).first()["d"]
-    runs = U.last_attempt_per_run(U.resolve_arguments(tables.run_requests(spark, folder)))
+    attempts = tables.run_requests(spark, folder)
+    runs = U.last_attempt_per_run(U.resolve_arguments(attempts))
     missed = runs.where(F.col("run_key").startswith("scheduled__") & F.col("last_error").isNull())
     if last_stored is not None:
         missed = missed.where(F.col("logical_date") > F.lit(last_stored))
-    final = missed.orderBy(F.col("logical_date").desc(), F.col("last_attempt_id").desc()).select(
-        F.col("last_attempt_id").alias("attempt_id")).limit(1)
-    snapshot = run_reports.attempt_history(spark, folder).join(final, "attempt_id").select(
-        "date", "currency", "rate")
-    if not snapshot.isEmpty():
-        S.seed_store(spark, store, snapshot)
-    return store.read_table(HISTORY_TABLE)
+    return S.catch_up(spark, missed, attempts, tables.responses(spark, folder), store, new_folder(spark, "catch-up"))
 
 
 # Specification SQL (DuckDB dialect) for what the sink and merge jobs read back.
@@ -266,6 +259,11 @@ JSON_LAYOUT_ROUNDTRIP_SQL = CHECKED_LINES_SQL + """
 SELECT layout, date, currency, rate FROM history, (VALUES ('lines'), ('array')) v(layout)
 """
 
+WAREHOUSE_LOAD_SQL = CHECKED_LINES_SQL + """
+SELECT t AS table_name, currency, count(*) AS n_rows
+FROM history, (VALUES ('historical_data_df'), ('currency_df')) v(t) GROUP BY ALL
+"""
+
 FAILOVER_SINK_SQL = CHECKED_LINES_SQL + """
 SELECT t AS table_name, 'fallback' AS sink, (SELECT count(*) FROM history) AS n_rows
 FROM (VALUES ('historical_data_df'), ('currency_df')) v(t)

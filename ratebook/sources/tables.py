@@ -8,28 +8,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Repartition a batch input over the cluster's cores when it has fewer partitions.
-
-    A large file with a single row group is read by one task, which would
-    then also run every CPU-bound step before the first shuffle, such as
-    JSON decoding. Inputs already split into
-    at least as many partitions as cores - the normal case on a cluster - and
-    streams are returned unchanged.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        n = df.sparkSession.sparkContext.defaultParallelism
-        have = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the input's layout.
-        return df
-    if have >= n:
-        return df
-    return df.repartition(n, *keys) if keys else df.repartition(n)
-
-
 def responses(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "rate_responses")
 

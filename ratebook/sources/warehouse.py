@@ -6,9 +6,9 @@ Two stores share one interface, ``write_tables({name: df})`` and
 * ``JdbcStore`` writes each table to a staging table over JDBC, then swaps
   all staging tables in with one database transaction;
 * ``ParquetStore`` writes each table as a new version folder, then commits
-  by creating the next numbered commit file, which names every table's
-  version. Creating a file that must not yet exist is atomic on the file
-  systems Spark writes to, so a reader sees the old set or the new set.
+  by renaming a complete file to the next commit number, which names every
+  table's version. The rename fails if the number is taken, so a reader sees
+  the old set or the new set and no writer undoes another's commit.
 
 A failed write leaves the previous tables in place in both stores.
 """
@@ -53,7 +53,7 @@ class ParquetStore:
         if not self._fs.exists(d):
             return []
         return sorted(int(s.getPath().getName().split(".")[0]) for s in self._fs.listStatus(d)
-                      if s.getPath().getName().endswith(".json"))
+                      if s.getPath().getName().endswith(".json") and s.getLen())
 
     def current(self) -> dict:
         """Table name -> version folder of the latest commit."""
@@ -80,15 +80,37 @@ class ParquetStore:
                 paths[name] = path
         except Exception as exc:
             raise WarehouseError(f"writing {name} failed; no table was changed") from exc
-        state = dict(self.current())
-        state.update(paths)
-        nxt = (self._commits() or [0])[-1] + 1
-        out = self._fs.create(self._path(f"{self.root}/_commits/{nxt:010d}.json"), False)
+        while not self._commit(paths):
+            pass
+        return paths
+
+    def _commit(self, paths: dict) -> bool:
+        """Publish the next commit file; false if another writer was first, whose tables are then kept.
+
+        The file is written under another name and renamed when complete, so a
+        stop at any point leaves the old commit or the new one.
+        """
+        before = self._commits()
+        state = json.dumps({**self.current(), **paths})
+        written = self._path(f"{self.root}/_commits/{uuid.uuid4().hex}.tmp")
+        target = self._path(f"{self.root}/_commits/{(before or [0])[-1] + 1:010d}.json")
+        out = self._fs.create(written, False)
         try:
-            out.write(bytearray(json.dumps(state).encode("utf-8")))
+            out.write(bytearray(state.encode("utf-8")))
         finally:
             out.close()
-        return paths
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        files = hadoop.FileContext.getFileContext(written.toUri() if written.toUri().getScheme() else self._fs.getUri(),
+                                                  self.spark._jsc.hadoopConfiguration())
+        options = self.spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+        try:
+            files.rename(written, target, options)
+        except Exception:
+            if not self._fs.exists(target):
+                raise
+            self._fs.delete(written, False)
+            return False
+        return True
 
     def read_table(self, name: str) -> DataFrame:
         state = self.current()

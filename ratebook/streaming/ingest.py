@@ -23,7 +23,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.constants import TRACKED_CODES
+from ratebook.constants import CURRENCY_TABLE, TRACKED_CODES
 from ratebook.functions.codes import canonical_rate
 from ratebook.operators import payloads as P
 from ratebook.operators import records as R
@@ -250,7 +250,7 @@ def snapshot_refresh(spark: SparkSession, source: str, store: ParquetStore, tabl
             snap = store.read_table(snap_table).unionByName(batch).distinct()
         snap = snap.persist()
         try:
-            store.write_tables({snap_table: snap, table: snap})
+            store.write_tables({snap_table: snap, table: snap, CURRENCY_TABLE: R.project_currency(snap)})
         finally:
             snap.unpersist()
 
