@@ -34,8 +34,12 @@ from ratebook.sources.warehouse import ParquetStore
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 CHANGELOG_KEY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
-
-
+# Changes instead of snapshots at each commit, and no disk reserved ahead: with
+# hundreds of state partitions the reserved space exceeds the state itself.
+ROCKSDB_SETTINGS = {
+    CHANGELOG_KEY: "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 HDFS_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
@@ -50,16 +54,17 @@ def state_store(spark: SparkSession, grows_with_data: bool):
     if spark.conf.get(STATE_PROVIDER_KEY, None) is not None:
         yield
         return
-    spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER if grows_with_data else HDFS_PROVIDER)
-    set_changelog = grows_with_data and spark.conf.get(CHANGELOG_KEY, None) is None
-    if set_changelog:
-        spark.conf.set(CHANGELOG_KEY, "true")
+    settings = {STATE_PROVIDER_KEY: HDFS_PROVIDER}
+    if grows_with_data:
+        settings = {STATE_PROVIDER_KEY: ROCKSDB_PROVIDER} | {
+            k: v for k, v in ROCKSDB_SETTINGS.items() if spark.conf.get(k, None) is None}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(STATE_PROVIDER_KEY)
-        if set_changelog:
-            spark.conf.unset(CHANGELOG_KEY)
+        for key in settings:
+            spark.conf.unset(key)
 
 
 def landed_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:

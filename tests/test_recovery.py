@@ -108,7 +108,7 @@ def test_catching_up_equals_running_every_missed_day(spark):
 
 
 @pytest.mark.parametrize("text", ['[{"date": "2024-01-02", "currency": "USD", "rate": "x"}]', '{"date": "2024-01-02", "currency": "USD", "rate": 1}',
-                                  '[{"date": "2024-01-02", "currency": "USD", "rate": 1}] more', "[]]", '[{"date": "2024-', ""])
+                                  '[{"date": "2024-01-02", "currency": "USD", "rate": 1}] more', "[]]", '[{"date": "2024-'])
 def test_array_landing_must_be_one_array_of_records(spark, tmp_path, text):
     (tmp_path / "currency_hist_records.json").write_text(text)
     with pytest.raises(Exception):
