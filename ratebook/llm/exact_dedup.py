@@ -18,6 +18,9 @@ from ratebook.llm.tables import stored
 from ratebook.sources.workspace import new_folder
 from ratebook.streaming.ingest import state_store
 
+#: A digest is frequent if at least one row in so many has it, so there are never more frequent ones than that.
+FREQUENT = 10_000
+
 
 def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
@@ -48,6 +51,16 @@ def stream_state(spark: SparkSession, arrivals: str, schema, folder: str, files_
         "digest", F.col("latest.stays.doc_id").alias("keep_id"), "latest.stays.locator", "latest.group_size")
 
 
+def _with_verdicts(seen: DataFrame, state: DataFrame) -> DataFrame:
+    """Each document's digest with its state; the rows of frequent digests stay where they are instead of meeting in one task."""
+    state = state.select("digest", "keep_id", "group_size")
+    is_frequent = F.col("group_size") * FREQUENT >= seen.count()
+    frequent = F.broadcast(state.where(is_frequent))
+    rare = seen.join(frequent.select("digest"), "digest", "left_anti").join(state.where(~is_frequent), "digest")
+    columns = ["doc_id", "digest", "keep_id", "group_size"]
+    return seen.join(frequent, "digest").select(columns).union(rare.select(columns))
+
+
 def exact_duplicates(documents: DataFrame, locator: Column | None = None, digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """Rows (doc_id, digest, keep_id, group_size): the document that stays for each text.
 
@@ -65,12 +78,12 @@ def exact_duplicates(documents: DataFrame, locator: Column | None = None, digest
     seen = spark.read.schema(seen.schema).parquet(f"{folder}/arrivals")
     state = stored(stream_state(spark, f"{folder}/arrivals", seen.schema, folder), "digests")
 
-    hits = seen.join(state.where("group_size > 1").select("digest"), "digest", "left_semi").select("doc_id", "digest").distinct()
+    verdicts = stored(_with_verdicts(seen, state), "verdicts")
+    hits = verdicts.where("group_size > 1").select("doc_id", "digest").distinct()
     texts = texts.withColumn("digest", digest(F.col("text"))).join(hits, ["doc_id", "digest"])
     by_bytes = texts.groupBy("digest", "text").agg(
         F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     clashing = stored(by_bytes.groupBy("digest").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1"), "clashes")
-    verdicts = seen.join(state, "digest").select("doc_id", "digest", "keep_id", "group_size")
     if clashing.isEmpty():
         return verdicts
     split = texts.join(clashing, "digest", "left_semi").join(by_bytes, ["digest", "text"]).select("doc_id", "digest", "keep_id", "group_size")

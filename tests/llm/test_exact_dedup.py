@@ -2,6 +2,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from ratebook.llm import exact_dedup
 from ratebook.llm.exact_dedup import exact_duplicates, stream_state
 
 
@@ -26,6 +27,12 @@ def test_clashing_digests_are_told_apart_by_their_bytes(make_docs, odd_texts):
     assert verdicts(exact_duplicates(make_docs(rows), digest=lambda text: F.concat(F.lit("one"), F.substring(text, 1, 0)))) == expected(rows)
 
 
+def test_frequent_and_rare_texts_get_the_same_verdicts(make_docs, odd_texts, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "FREQUENT", 4)
+    rows = odd_texts + [(100 + i, "the same") for i in range(9)]
+    assert verdicts(exact_duplicates(make_docs(rows))) == expected(rows)
+
+
 def test_no_documents(make_docs):
     assert exact_duplicates(make_docs([])).collect() == []
 
