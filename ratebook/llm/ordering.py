@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 50_000
+BLOCK_ROWS = 10_000
 
 
 def running_total(rows: DataFrame, key: str, block: Column, order: list[str], value: str, name: str) -> DataFrame:
