@@ -22,24 +22,31 @@ from ratebook.sources.workspace import new_folder, ship_package
 SHARD_TOKENS = 1_000_000
 PARTITION_DOCUMENTS = 20_000
 ROUNDS, LEAST_USES = 5, 16
-#: Symbols, ids of the vocabulary included, fit into 16 bits.
+#: Symbols, ids of the vocabulary included, fit into 16 bits, or into 32 if the vocabulary is larger.
 SYMBOLS = 1 << 16
 
 #: The file format: one row for each shard. Binary columns are little-endian arrays of
-#: doc_ids int64, lengths int64, symbols uint16, rules uint16 (pairs) and sizes int64.
+#: doc_ids int64, lengths int64, symbols and rules (pairs) uint16,
+#: or uint32 if n_ids is above SYMBOLS, and sizes int64.
 FORMAT = "first_doc long, n_tokens long, n_ids int, doc_ids binary, lengths binary, symbols binary, rules binary, sizes binary"
 
 
+def _symbol_type(n_ids: int) -> type:
+    return np.uint16 if n_ids <= SYMBOLS else np.uint32
+
+
 def compress(ids: np.ndarray, n_ids: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(symbols, rules, sizes): rule r is the pair that symbol ``n_ids + r`` stands for; sizes are of all rules' expansions.
 
     A round replaces many pairs at once, the most frequent first where they overlap
     in number only; of overlapping places every second one is replaced.
     """
-    symbols, rules, length = ids.astype(np.uint32), np.zeros((0, 2), np.uint32), np.ones(n_ids, np.int64)
+    kind = _symbol_type(n_ids)
+    wide, bits = (np.uint32, 16) if kind is np.uint16 else (np.uint64, 32)
+    symbols, rules, length = ids.astype(wide), np.zeros((0, 2), wide), np.ones(n_ids, np.int64)
     for _ in range(ROUNDS):
-        room = SYMBOLS - n_ids - len(rules)
-        pairs = symbols[:-1] * np.uint32(SYMBOLS) + symbols[1:]
+        room = (1 << bits) - n_ids - len(rules)
+        pairs = symbols[:-1] * wide(1 << bits) + symbols[1:]
         found, uses = np.unique(pairs, return_counts=True)
         often = np.flatnonzero(uses >= LEAST_USES)
         often = np.sort(often[np.argsort(-uses[often], kind="stable")][: min(room, SYMBOLS // 8)])
@@ -54,10 +61,10 @@ def compress(ids: np.ndarray, n_ids: int) -> tuple[np.ndarray, np.ndarray, np.nd
         places = places[(np.arange(len(places)) - start) % 2 == 0]
         symbols[places] = n_ids + len(rules) + at[places]
         symbols = np.delete(symbols, places + 1)
-        pair = np.stack((chosen >> np.uint32(16), chosen & np.uint32(SYMBOLS - 1)), 1)
+        pair = np.stack((chosen >> wide(bits), chosen & wide((1 << bits) - 1)), 1)
         rules = np.concatenate((rules, pair))
         length = np.concatenate((length, length[pair].sum(1)))
-    return symbols.astype(np.uint16), rules.astype(np.uint16), length[n_ids:]
+    return symbols.astype(kind), rules.astype(kind), length[n_ids:]
 
 
 class Shard:
@@ -66,8 +73,8 @@ class Shard:
     def __init__(self, row: dict):
         self.n_ids = row["n_ids"]
         self.doc_ids, self.lengths, self.sizes = (np.frombuffer(row[x], np.int64) for x in ("doc_ids", "lengths", "sizes"))
-        self.symbols = np.frombuffer(row["symbols"], np.uint16)
-        self.rules = np.frombuffer(row["rules"], np.uint16).reshape(-1, 2)
+        self.symbols = np.frombuffer(row["symbols"], _symbol_type(self.n_ids))
+        self.rules = np.frombuffer(row["rules"], _symbol_type(self.n_ids)).reshape(-1, 2)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self._ends = np.cumsum(np.concatenate((np.ones(self.n_ids, np.int64), self.sizes))[self.symbols])
 

@@ -19,6 +19,14 @@ def test_grammar_round_trip_and_random_access(ids):
             assert (shard.tokens(begin, end) == ids[begin:end]).all()
 
 
+@pytest.mark.parametrize("n_ids", [65_536, 65_537, 250_000])
+def test_ids_of_large_vocabularies_are_kept(n_ids):
+    ids = np.array([n_ids - 1, 7, n_ids - 2] * 500 + [n_ids - 1], np.uint32)
+    symbols, rules, sizes = compress(ids, n_ids)
+    shard = Shard({"n_ids": n_ids, "doc_ids": b"", "lengths": b"", "symbols": symbols.tobytes(), "rules": rules.tobytes(), "sizes": sizes.tobytes()})
+    assert (shard.tokens(0, len(ids)) == ids).all()
+
+
 def test_files_hold_the_ids_in_order(spark, make_docs, odd_texts, vocabulary, tmp_path):
     tokenizer, expected, start = Tokenizer.from_file(vocabulary), [], 0
     rows = odd_texts + [(50 + i, f"document {i} of a few") for i in range(300)]
