@@ -35,7 +35,9 @@ WITH RECURSIVE climb AS (
          concat(left_of(digests), right_of(digests))
   FROM climb JOIN {runs} AS run ON tree = run_tree AND height = run_height AND pos DIV FAN = run_pos
 )
-SELECT * FROM climb
+SELECT leaf, height, siblings, CASE WHEN height >= LAST THEN tree END AS tree, CASE WHEN height >= LAST THEN pos END AS pos,
+       CASE WHEN height >= LAST THEN folded END AS folded
+FROM climb
 """.replace("left_of(digests)", "substring(digests, 1, 32 * (pos % FAN))").replace(
     "right_of(digests)", "substring(digests, 32 * (pos % FAN) + 33)").replace("FAN", str(FAN))
 
@@ -117,12 +119,15 @@ def _unlimited(spark: SparkSession):
         spark.conf.set(ROW_LIMIT, before)
 
 
-def _climb(leaves: DataFrame, levels: list[DataFrame], hint: str = "") -> DataFrame:
-    """A row for each leaf as it stands, without siblings, and one for each run of ``levels`` on its way up."""
+def _climb(leaves: DataFrame, levels: list[DataFrame], last: int, hint: str = "") -> DataFrame:
+    """A row for each leaf as it stands, without siblings, and one for each run of ``levels`` on its way up.
+
+    Only where it ends, at height ``last`` or above, is its place and what it folds to.
+    """
     spark = leaves.sparkSession
     linked = reduce(DataFrame.union, levels).select("run_tree", "run_height", "run_pos", "digests", "up_tree", "up_height", "up_pos")
     with _unlimited(spark):
-        return stored(spark.sql(CLIMB.replace("HINT", hint), leaves=leaves, runs=stored(linked, "linked-runs")), "climb")
+        return stored(spark.sql(CLIMB.replace("HINT", hint).replace("LAST", str(last)), leaves=leaves, runs=stored(linked, "linked-runs")), "climb")
 
 
 def _climbed(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
@@ -130,12 +135,15 @@ def _climbed(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
     runs, copied = 0, len(levels)
     while copied and (runs := runs + levels[copied - 1].count()) <= COPIED_RUNS:
         copied -= 1
-    way = _climb(leaves, levels[:copied]) if copied else None
+    way = _climb(leaves, levels[:copied], copied) if copied else None
     if copied == len(levels):
-        return way if way is not None else leaves.withColumn("siblings", F.lit(None).cast("binary"))
+        return way if way is not None else leaves.select("leaf", "height", F.lit(None).cast("binary").alias("siblings"), "tree", "pos", "folded")
     start = leaves if way is None else way.where(F.col("height") >= copied).drop("siblings")
-    rest = _climb(start, levels[copied:], "/*+ BROADCAST(run) */")
-    return rest if way is None else way.union(rest.where("siblings IS NOT NULL"))
+    rest = _climb(start, levels[copied:], len(levels), "/*+ BROADCAST(run) */")
+    if way is None:
+        return rest
+    # Where the first way ends the second begins: what it folds to there is no longer wanted.
+    return way.withColumn("folded", F.lit(None).cast("binary")).union(rest.where("siblings IS NOT NULL"))
 
 
 def verify(rows: DataFrame) -> DataFrame:
@@ -158,9 +166,10 @@ def verify(rows: DataFrame) -> DataFrame:
     above, root = _build(trunk, top, top)
 
     way = _climbed(leaves.select("leaf", *_place(F.col("size"), 0, F.col("pos"), top), F.col("presented").alias("folded")), built + above)
-    way = way.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("height", "siblings", "folded"))).alias("way"))
+    way = way.groupBy("leaf").agg(
+        F.array_sort(F.collect_list(F.struct("height", "siblings"))).alias("way"), F.first("folded", ignorenulls=True).alias("folded_root"))
     siblings = F.aggregate("way", F.lit(b""), lambda joined, step: F.concat(joined, F.coalesce(step["siblings"], F.lit(b""))))
-    way = way.select("leaf", combined(siblings).alias("proof"), F.element_at("way", -1)["folded"].alias("folded_root"))
+    way = way.select("leaf", combined(siblings).alias("proof"), "folded_root")
     return leaves.join(way, "leaf").join(subroots, "tree").join(F.broadcast(root.select(F.col("digest").alias("root")))).select(
         "source", "doc_id", "digest", "presented", "subroot", "root", "proof", "folded_root")
 
