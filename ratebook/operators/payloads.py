@@ -28,14 +28,19 @@ class InvalidPayloadError(ValueError):
     """Raised when a run meets a response that is not a usable rate payload."""
 
 
+def spread_responses(responses: DataFrame) -> DataFrame:
+    """The columns that decoding reads, dealt out by response_id: bodies are costly to decode, however few files hold them."""
+    cols = [c for c in responses.columns if c in _KEEP or c in ("http_status", "body")]
+    return responses.select(*cols).repartition("response_id")
+
+
 def unique_responses(responses: DataFrame) -> DataFrame:
     """One row per response_id; repeated deliveries are identical copies.
 
     Copies are equal in every column. The one shuffle by response_id serves the
     distinct and spreads the bodies, which are costly to decode, over the cores.
     """
-    cols = [c for c in responses.columns if c in _KEEP or c in ("http_status", "body")]
-    return responses.select(*cols).repartition("response_id").distinct()
+    return spread_responses(responses).distinct()
 
 
 def _numbers(spelled: Column) -> Column:

@@ -23,6 +23,22 @@ def latest_quotes(quotes: DataFrame) -> DataFrame:
         "date", "currency", F.col("w.rate").alias("rate"), F.col("w.response_id").alias("response_id"))
 
 
+def quote_versions(quotes: DataFrame) -> DataFrame:
+    """Every revision of each quote with the time in which it was the current one.
+
+    ``quotes``: date, currency, rate, response_id and fetched_at. Of responses fetched at
+    the same time the one with the largest id counts. A version begins where the rate
+    differs from the one before, null being a value of its own, so a rate that returns
+    begins a new one. known_to is null for the current version.
+    """
+    win = F.max_by("rate", "response_id").alias("rate")
+    fetched = quotes.groupBy("date", "currency", F.col("fetched_at").alias("known_from")).agg(win)
+    w = Window.partitionBy("date", "currency").orderBy("known_from")
+    before = F.lag(F.struct("rate")).over(w)
+    begun = fetched.withColumn("_before", before).where(F.col("_before").isNull() | ~F.col("_before.rate").eqNullSafe(F.col("rate")))
+    return begun.select("date", "currency", "rate", "known_from", F.lead("known_from").over(w).alias("known_to"))
+
+
 def positive_rates(latest: DataFrame, codes=TRACKED_CODES) -> DataFrame:
     """Rows of the given codes with a rate above zero."""
     return latest.where(F.col("currency").isin(list(codes)) & (F.col("rate") > 0))

@@ -28,11 +28,12 @@ def history(spark: SparkSession, folder: str) -> DataFrame:
 def landing_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed line once, typed when clean, with the reason it was set aside.
 
-    The rejected lines are also written to a quarantine folder, as they were landed.
+    The lines are written once; those under ``rejected=true``, with their date as landed, are the quarantine.
     """
-    lines = checked_lines(spark, folder)
-    R.rejected_lines(lines).write.mode("overwrite").parquet(f"{new_folder(spark, 'quarantine')}/lines")
-    return lines.select("landing_file", "line_no", "date", "currency", "rate", "reason")
+    lines = checked_lines(spark, folder).withColumn("rejected", F.col("reason").isNotNull())
+    written = f"{new_folder(spark, 'checked-lines')}/lines"
+    lines.write.partitionBy("rejected").parquet(written)
+    return spark.read.schema(lines.schema).parquet(written).select("landing_file", "line_no", "date", "currency", "rate", "reason")
 
 
 def project_history(spark: SparkSession, folder: str) -> DataFrame:

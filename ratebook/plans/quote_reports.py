@@ -18,7 +18,7 @@ def quotes_with_fetch_time(spark: SparkSession, folder: str) -> DataFrame:
     Repeated deliveries repeat identical quotes, which the resolution below
     absorbs, so the responses are not deduplicated first.
     """
-    decoded = P.decode_payloads(tables.responses(spark, folder))
+    decoded = P.decode_payloads(P.spread_responses(tables.responses(spark, folder)))
     return P.flatten_quotes(P.valid_payloads(decoded), keep=("response_id", "fetched_at"))
 
 
@@ -27,6 +27,11 @@ def latest_quote(spark: SparkSession, folder: str) -> DataFrame:
     return Q.latest_quotes(quotes_with_fetch_time(spark, folder))
 
 
+def quote_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every revision of each quote and when it was known, so that past reports can be reproduced."""
+    return Q.quote_versions(quotes_with_fetch_time(spark, folder))
+
+
 def history_as_known_at(spark: SparkSession, folder: str,
                         known_at: str = "2023-03-31T00:00:00Z") -> DataFrame:
     """The history as it could be known at an instant: responses fetched by then only.
@@ -35,7 +40,7 @@ def history_as_known_at(spark: SparkSession, folder: str,
     """
     cut = F.to_timestamp(F.lit(known_at))
     responses = tables.responses(spark, folder).where(F.col("fetched_at") <= cut)
-    quotes = P.flatten_quotes(P.valid_payloads(P.decode_payloads(responses)), keep=())
+    quotes = P.flatten_quotes(P.valid_payloads(P.decode_payloads(P.spread_responses(responses))), keep=())
     return R.dedup_exact(quotes)
 
 
@@ -66,7 +71,7 @@ def refetch_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot(spark: SparkSession, folder: str, start="2018-01-01", as_of="2025-06-30") -> DataFrame:
     """Distinct quotes of valid responses dated within [start, as_of]."""
-    decoded = P.decode_payloads(tables.responses(spark, folder))
+    decoded = P.decode_payloads(P.spread_responses(tables.responses(spark, folder)))
     quotes = P.flatten_quotes(P.valid_payloads(decoded), keep=())
     return R.dedup_exact(R.filter_date_range(quotes, start, as_of))
 

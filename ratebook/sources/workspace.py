@@ -10,7 +10,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -27,6 +27,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialised(rows: DataFrame) -> DataFrame:
+    """The same rows, computed once and kept in the checkpoint folder, which outlives a lost executor."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path no earlier run used, under the checkpoint folder."""
     path = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
