@@ -23,6 +23,10 @@ from ratebook.sources.warehouse import JdbcStore, ParquetStore, RefusingStore, c
 from ratebook.sources.workspace import checkpoint_root, child_names, new_folder, remove_own_folder
 
 
+# Opens the database inside the session's process, which stands in where no server is given.
+EMBEDDED_DATABASE = {"databasename": "ratebook", "username": "ratebook", "password": "ratebook", "host": "localhost"}
+
+
 def _valid_quotes(spark, folder, keep=("response_id",)):
     decoded = P.decode_payloads(P.unique_responses(tables.responses(spark, folder)))
     return P.flatten_quotes(P.valid_payloads(decoded), keep=keep)
@@ -66,12 +70,13 @@ def prepare_history(spark: SparkSession, folder: str) -> DataFrame:
         res.filtered.select(F.lit("filtered").alias("output"), "*"))
 
 
-def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
+def warehouse_load(spark: SparkSession, folder: str, creds=None) -> DataFrame:
     """Stage two on the landed lines; rows per table and currency read back.
 
-    The database arguments of the run are checked before anything is read or written.
+    ``creds`` names the database, by default the embedded one; its fields are checked
+    before anything is read or written.
     """
-    check_db_args(_db_creds(spark, folder))
+    check_db_args(creds or EMBEDDED_DATABASE)
     root = new_folder(spark, "stage-two")
     store = ParquetStore(spark, f"{root}/warehouse")
     S.load_warehouse(spark, tables.landed(spark, folder), store, quarantine_uri=f"{root}/quarantine")
@@ -145,29 +150,39 @@ def history_month_partitions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _db_creds(spark: SparkSession, folder: str):
-    """Database credentials of one attempt whose arguments pass the checks."""
-    ok = U.valid_attempts(U.resolve_arguments(tables.run_requests(spark, folder)))
-    row = ok.select("psql_creds").limit(1).collect()
-    return row[0]["psql_creds"].asDict() if row else None
-
-
-def _derby_store(spark: SparkSession, creds) -> JdbcStore:
-    """A JdbcStore on an in-process Derby database named after the credentials."""
+def embedded_store(spark: SparkSession, creds=None) -> JdbcStore:
+    """A JdbcStore on a new in-process Derby database, for sessions whose tasks share that process."""
     name = new_folder(spark, "db").rsplit("/", 1)[-1].replace("-", "_")
     url = f"jdbc:derby:memory:{name};create=true"
-    return JdbcStore.from_creds(spark, creds, url=url, driver="org.apache.derby.jdbc.EmbeddedDriver")
+    return JdbcStore.from_creds(spark, creds or EMBEDDED_DATABASE, url=url, driver="org.apache.derby.jdbc.EmbeddedDriver")
 
 
 def jdbc_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the stored history table over JDBC with the landed history, twice; read it back."""
     hist = R.history_from_landed(tables.landed(spark, folder))
-    store = _derby_store(spark, _db_creds(spark, folder))
+    store = embedded_store(spark)
     store.write_tables({HISTORY_TABLE: tables.stored_history(spark, folder)})
     store.write_tables({HISTORY_TABLE: hist})
     store.write_tables({HISTORY_TABLE: hist})
-    return store.read_table(HISTORY_TABLE).select(
-        F.col("date").cast("date"), F.col("currency").cast("string"), F.col("rate").cast("double"))
+    return _typed(store.read_table(HISTORY_TABLE, by="date"))
+
+
+def _typed(history: DataFrame) -> DataFrame:
+    return history.select(F.col("date").cast("date"), F.col("currency").cast("string"), F.col("rate").cast("double"))
+
+
+def load_landing_file(spark: SparkSession, landing: str, store: JdbcStore) -> DataFrame:
+    """Stage two on a landing of JSON arrays: both database tables replaced together, and read back as rows.
+
+    ``landing`` is the folder that stage one wrote to. A missing or malformed file raises and leaves
+    both tables as they were. Rows are (table_name, date, currency, rate); the currency
+    table has no dates and rates.
+    """
+    S.load_landing(spark, landing, store, layout="array")
+    history = _typed(store.read_table(HISTORY_TABLE, by="date")).select(F.lit(HISTORY_TABLE).alias("table_name"), "*")
+    codes = store.read_table(CURRENCY_TABLE).select(
+        F.lit(CURRENCY_TABLE), F.lit(None).cast("date"), F.col("currency").cast("string"), F.lit(None).cast("double"))
+    return history.union(codes)
 
 
 def failover_sink(spark: SparkSession, folder: str) -> DataFrame:

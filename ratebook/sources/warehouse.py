@@ -214,12 +214,24 @@ class JdbcStore:
         finally:
             conn.close()
 
-    def read_table(self, name: str) -> DataFrame:
+    def read_table(self, name: str, by: str | None = None) -> DataFrame:
+        """The table's rows. With a date column ``by``, several connections read a range of dates each."""
         opts = dict(self.properties)
         if self._derby:
             # Derby keeps strings as CLOB, which cannot be compared in a pushed-down filter.
             opts["pushDownPredicate"] = "false"
-        return self.spark.read.jdbc(self.url, name, properties=opts)
+        reader = self.spark.read.format("jdbc").options(url=self.url, dbtable=name, **opts)
+        return (reader.options(**self._date_ranges(name, by, opts)) if by else reader).load()
+
+    def _date_ranges(self, name: str, by: str, opts: dict) -> dict:
+        """Bounds for a read in parts, where rows without a date come with the first; no bounds if no row has a date."""
+        column = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(by)
+        first, last = self.spark.read.jdbc(
+            self.url, f"(SELECT MIN({column}) AS first_day, MAX({column}) AS last_day FROM {name}) bounds", properties=opts).first()
+        if first is None:
+            return {}
+        parts = int(opts.get("numPartitions") or self.spark.sparkContext.defaultParallelism)
+        return {"partitionColumn": by, "lowerBound": str(first), "upperBound": str(last), "numPartitions": parts}
 
 
 class RefusingStore:
