@@ -69,14 +69,6 @@ def _file_system(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
-def child_names(spark: SparkSession, path: str) -> list:
-    """Names of the entries directly under ``path``; none if it does not exist."""
-    fs, p = _file_system(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p)]
-
-
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that ``new_folder`` gave this run, once nothing reads it."""
     fs, p = _file_system(spark, path)

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from ratebook.plans import attempt_jobs as J
 from ratebook.plans import run_reports as U
 from ratebook.plans import table_jobs as T
 from tests.test_payload_bruteforce import decode
@@ -95,4 +96,4 @@ def test_object_store_sink_counts(spark, data):
     for a, chk in checks.items():
         if chk.target_kind == "s3" and chk.error is None:
             want.setdefault(a, 0)
-    assert {r.attempt_id: r.n_records for r in T.object_store_sink(spark, folder).collect()} == dict(want)
+    assert {r.attempt_id: r.n_records for r in J.object_store_sink(spark, folder).collect()} == dict(want)
