@@ -23,11 +23,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.constants import CURRENCY_TABLE, TRACKED_CODES
+from ratebook.constants import CURRENCY_TABLE, HISTORY_START, TRACKED_CODES
 from ratebook.functions.codes import canonical_rate
 from ratebook.operators import payloads as P
 from ratebook.operators import records as R
 from ratebook.schemas import LANDED_SCHEMA, RESPONSE_SCHEMA
+from ratebook.sources.http_source import stream_rate_history, window_quotes
 from ratebook.sources.warehouse import ParquetStore
 
 
@@ -175,6 +176,17 @@ def tracked_history(spark: SparkSession, source: str, target: str, checkpoint: s
     _await(*queries)
 
 
+def follow_service(spark: SparkSession, url_template: str, target: str, checkpoint: str, end, start=HISTORY_START,
+                   timeout: float = 30) -> None:
+    """Append the quotes of every day up to ``end`` that no earlier start with this checkpoint has requested.
+
+    Each month's days are one request. A failed request or an invalid payload fails the
+    stream, and the next start asks again for the same days.
+    """
+    quotes = window_quotes(stream_rate_history(spark, url_template, start, end, timeout), keep=("window_start", "window_end"))
+    _await(_append(quotes.withColumnsRenamed({"window_start": "fetch_start", "window_end": "fetch_end"}), target, checkpoint, grows_with_data=False))
+
+
 def latest_upsert(spark: SparkSession, source: str, store: ParquetStore, table: str,
                   checkpoint: str, max_files: int | None = None) -> None:
     """Keep one current rate per (date, currency), merging each micro-batch.

@@ -8,6 +8,7 @@ import pytest
 from ratebook.operators import payloads as P
 from ratebook.sources.http_source import month_windows, read_rate_history
 from ratebook.sources.workspace import new_folder
+from ratebook.streaming.ingest import follow_service
 
 
 def test_month_windows_cover_the_range_exactly():
@@ -40,3 +41,53 @@ def test_transport_error_fails_the_read(spark):
     raw = read_rate_history(spark, f"file://{root}/{{start:%Y-%m}}.json", "2024-01-01", "2024-01-31")
     with pytest.raises(Exception):
         raw.collect()
+
+
+DAY = dt.timedelta(days=1)
+
+
+@pytest.fixture
+def service(spark):
+    """Made-up payloads for six months, each with a quote for every day; returns their folder."""
+    root = new_folder(spark, "t-service")
+    for month in range(1, 7):
+        days = [dt.date(2024, month, 1) + i * DAY for i in range(31)]
+        rates = ", ".join(f'"{day}": {{"USD": {day.toordinal()}}}' for day in days if day.month == month)
+        write(root, month, f'{{"rates": {{{rates}}}}}')
+    return root
+
+
+def write(root, month, body):
+    with open(os.path.join(root, f"2024-{month:02}.json"), "w") as file:
+        file.write(body)
+
+
+def url(root):
+    return f"file://{root.removeprefix('file://')}/{{start:%Y-%m}}.json"
+
+
+def followed(spark, target):
+    return sorted(map(tuple, spark.read.parquet(target).collect()))
+
+
+def test_a_restart_requests_only_new_days(spark, service):
+    target, checkpoint = new_folder(spark, "t-followed"), new_folder(spark, "t-checkpoint")
+    follow = lambda end: follow_service(spark, url(service), target, checkpoint, end, dt.date(2024, 1, 5))
+    follow("2024-03-10")
+    first = followed(spark, target)
+    assert {r[:2] for r in first} == {(dt.date(2024, 1, 5), dt.date(2024, 1, 31)), (dt.date(2024, 2, 1), dt.date(2024, 2, 29)), (dt.date(2024, 3, 1), dt.date(2024, 3, 10))}
+    for month in (1, 2):  # a second request for these would fail
+        os.remove(os.path.join(service.removeprefix("file://"), f"2024-{month:02}.json"))
+    follow("2024-03-10")
+    assert followed(spark, target) == first
+    write(service, 5, "<html>busy</html>")
+    with pytest.raises(Exception, match="no usable payload"):
+        follow("2024-05-02")
+    assert followed(spark, target) == first
+    write(service, 5, '{"rates": {}}')
+    follow("2024-05-02")
+    last = followed(spark, target)
+    assert [r[2] for r in last] == [dt.date(2024, 1, 5) + i * DAY for i in range(117)]
+    assert (dt.date(2024, 3, 11), dt.date(2024, 3, 31)) in {r[:2] for r in last}
+    with pytest.raises(Exception, match="requested before"):
+        follow("2024-02-01")
