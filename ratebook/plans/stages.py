@@ -7,6 +7,7 @@ lines aside, deduplicates exactly and replaces the history and currency
 tables together.
 """
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,11 @@ from ratebook.constants import CURRENCY_TABLE, DEFAULT_LANDING_NAME, HISTORY_TAB
 from ratebook.functions.dates import month_start
 from ratebook.operators import payloads as P
 from ratebook.operators import records as R
+from ratebook.schemas import HISTORY_SCHEMA
 from ratebook.sources import landing as LND
 from ratebook.sources import object_store as OS
+from ratebook.sources.http_source import month_windows
+from ratebook.sources.warehouse import ParquetStore
 from ratebook.sources.workspace import checkpoint_root
 
 TARGET_KINDS = ("local", "s3")
@@ -191,38 +195,31 @@ def upsert_history(spark: SparkSession, store, fresh: DataFrame) -> DataFrame:
     return store.read_table(HISTORY_TABLE)
 
 
-def write_month_partitions(history: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store history as one Parquet partition per calendar month."""
-    (history.withColumn("month", month_start(F.col("date")))
-     .write.mode(mode).partitionBy("month").parquet(path))
+def write_month_partitions(history: DataFrame, path: str) -> None:
+    """Store history as one Parquet partition per calendar month, replacing what ``path`` held."""
+    store = ParquetStore(history.sparkSession, path)
+    store.write_partitions(HISTORY_TABLE, history.select("date", "currency", "rate", month_start(F.col("date")).alias("month")), "month")
 
 
-def read_month_partitions(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).withColumn("month", F.col("month").cast("date"))
+def read_month_partitions(spark: SparkSession, path: str, months: list | None = None) -> DataFrame:
+    """The stored history with its month; only the partitions of ``months`` (first days), if given."""
+    held = ParquetStore(spark, path).partitions(HISTORY_TABLE)
+    folders = [folder for part, folder in held.items() if months is None or part in {f"month={m}" for m in months}]
+    rows = spark.read.schema(HISTORY_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], HISTORY_SCHEMA)
+    return rows.withColumn("month", month_start(F.col("date")))
 
 
 def replace_range(spark: SparkSession, path: str, fresh: DataFrame, start, end) -> DataFrame:
     """Replace the rows dated in [start, end] of a month-partitioned history.
 
-    Only the months overlapping the range are rewritten (dynamic partition
-    overwrite). The two boundary months keep their rows outside the range;
-    months inside the range that get no new row are overwritten empty.
+    Only the months overlapping the range are read and written. The two boundary months keep
+    their rows outside the range; months inside it that get no new row are emptied. One
+    commit does all of it, so a stop leaves the old range or the new one.
     """
-    lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
-    stored = read_month_partitions(spark, path)
-    in_months = F.col("month").between(F.trunc(lo, "month"), F.trunc(hi, "month"))
-    carried = stored.where(in_months & ~F.col("date").between(lo, hi)).drop("month")
-    new = R.dedup_exact(R.filter_date_range(fresh, start, end))
-    replacement = R.dedup_exact(carried.unionByName(new)).withColumn("month", month_start(F.col("date")))
-    # The stored rows are read before the overwrite starts.
-    replacement = replacement.checkpoint(eager=True)
-    (replacement.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(path))
-    months = spark.range(1).select(F.explode(F.sequence(F.trunc(lo, "month"), F.trunc(hi, "month"),
-                                                        F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    empty_months = months.join(replacement.select("month").distinct(), "month", "left_anti")
-    schema = replacement.drop("month").schema
-    for row in empty_months.collect():
-        m = row["month"].isoformat()
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/month={m}")
+    lo, hi = (day if isinstance(day, dt.date) else dt.date.fromisoformat(day) for day in (start, end))
+    months = [first.replace(day=1) for first, _ in month_windows(lo, hi)]
+    stored = read_month_partitions(spark, path, months[:1] + months[-1:])
+    carried = stored.where(~F.col("date").between(F.lit(lo), F.lit(hi))).drop("month")
+    replacement = R.dedup_exact(carried.unionByName(R.dedup_exact(R.filter_date_range(fresh, start, end))))
+    ParquetStore(spark, path).write_partitions(HISTORY_TABLE, replacement.withColumn("month", month_start(F.col("date"))), "month", months)
     return read_month_partitions(spark, path)

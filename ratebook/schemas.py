@@ -39,3 +39,11 @@ RESPONSE_SCHEMA = T.StructType([
     T.StructField("content_type", T.StringType()),
     T.StructField("body", T.StringType()),
 ])
+
+# One run attempt with its arguments.
+RUN_SCHEMA = (
+    "attempt_id bigint, run_key string, try_number int, logical_date date, requested_at timestamp, start_at date, end_at date, "
+    "target_file_system string, target_path string, target_file_name string, s3_bucket string, "
+    "s3_creds struct<role_arn string, external_id string, region_name string, server_side_encryption string, sse_kms_key_id string>, "
+    "json_read_path string, psql_creds struct<databasename string, username string, password string, host string>"
+)

@@ -84,6 +84,27 @@ class ParquetStore:
             pass
         return paths
 
+    def write_partitions(self, name: str, rows: DataFrame, by: str, replaced: list | None = None) -> None:
+        """Replace partitions of a table together: those with the values ``replaced`` of the column ``by``, or all.
+
+        A partition that gets no row is emptied by the same commit. The column itself is not
+        stored, as its values name the folders.
+        """
+        path = f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}"
+        try:
+            rows.write.partitionBy(by).parquet(path)
+        except Exception as exc:
+            raise WarehouseError(f"writing {name} failed; no partition was changed") from exc
+        written = {f.getPath().getName() for f in self._fs.listStatus(self._path(path)) if f.isDirectory()}
+        gone = self.partitions(name) if replaced is None else {f"{by}={value}" for value in replaced}
+        changes = {f"{name}/{part}": None for part in gone} | {f"{name}/{part}": f"{path}/{part}" for part in written}
+        while not self._commit(changes):
+            pass
+
+    def partitions(self, name: str) -> dict:
+        """Partition (as ``column=value``) -> folder of a table written in partitions."""
+        return {key.removeprefix(f"{name}/"): path for key, path in self.current().items() if key.startswith(f"{name}/")}
+
     def _commit(self, paths: dict) -> bool:
         """Publish the next commit file; false if another writer was first, whose tables are then kept.
 
@@ -91,7 +112,7 @@ class ParquetStore:
         stop at any point leaves the old commit or the new one.
         """
         before = self._commits()
-        state = json.dumps({**self.current(), **paths})
+        state = json.dumps({name: path for name, path in {**self.current(), **paths}.items() if path})
         written = self._path(f"{self.root}/_commits/{uuid.uuid4().hex}.tmp")
         target = self._path(f"{self.root}/_commits/{(before or [0])[-1] + 1:010d}.json")
         out = self._fs.create(written, False)

@@ -82,7 +82,8 @@ def response_stream(spark: SparkSession, source: str, max_files: int | None = No
     return reader.parquet(source)
 
 
-def _append(df: DataFrame, path: str, checkpoint: str, grows_with_data: bool = True):
+def append(df: DataFrame, path: str, checkpoint: str, grows_with_data: bool = True):
+    """Start appending the stream's rows to Parquet files, until all that is available is read."""
     with state_store(df.sparkSession, grows_with_data):
         return (df.writeStream.format("parquet").outputMode("append")
                 .option("path", path).option("checkpointLocation", checkpoint)
@@ -123,12 +124,12 @@ def ingest_history(spark: SparkSession, source: str, target: str, checkpoint: st
     else:
         clean = clean.dropDuplicates(["date", "currency", "rate"])
     # Keys are distinct history rows: bounded by days x currencies x revisions.
-    queries = [_append(clean, target, f"{checkpoint}/history", grows_with_data=False)]
+    queries = [append(clean, target, f"{checkpoint}/history", grows_with_data=False)]
     if quarantine:
         rejected = R.rejected_lines(checked).select(
             "landing_file", "line_no", F.col("raw_date").alias("date"), "currency", "rate", "reason"
         ).dropDuplicates(["landing_file", "line_no"])
-        queries.append(_append(rejected, quarantine, f"{checkpoint}/quarantine"))
+        queries.append(append(rejected, quarantine, f"{checkpoint}/quarantine"))
     _await(*queries)
 
 
@@ -139,7 +140,7 @@ def quarantine_lines(spark: SparkSession, source: str, target: str, checkpoint:
     rejected = R.rejected_lines(checked).select(
         "landing_file", "line_no", F.col("raw_date").alias("date"), "currency", "rate", "reason"
     ).dropDuplicates(["landing_file", "line_no"])
-    _await(_append(rejected, target, checkpoint))
+    _await(append(rejected, target, checkpoint))
 
 
 def _decoded(spark, source, max_files):
@@ -151,11 +152,11 @@ def flatten_responses(spark: SparkSession, source: str, target: str, checkpoint:
                       quarantine: str | None = None, max_files: int | None = None) -> None:
     """Append the quotes of each newly seen valid response; set invalid ones aside."""
     decoded = _decoded(spark, source, max_files)
-    queries = [_append(P.flatten_quotes(P.valid_payloads(decoded)), target, f"{checkpoint}/quotes")]
+    queries = [append(P.flatten_quotes(P.valid_payloads(decoded)), target, f"{checkpoint}/quotes")]
     if quarantine:
         bad = P.invalid_payloads(_decoded(spark, source, max_files)).select(
             "response_id", "attempt_id", "fetched_at", "error")
-        queries.append(_append(bad, quarantine, f"{checkpoint}/quarantine"))
+        queries.append(append(bad, quarantine, f"{checkpoint}/quarantine"))
     _await(*queries)
 
 
@@ -168,11 +169,11 @@ def tracked_history(spark: SparkSession, source: str, target: str, checkpoint: s
     recs = P.flatten_quotes(tracked, keep=()).select(
         "date", "currency", canonical_rate(F.col("rate")).alias("rate")
     ).dropDuplicates(["date", "currency", "rate"])
-    queries = [_append(recs, target, f"{checkpoint}/history")]
+    queries = [append(recs, target, f"{checkpoint}/history")]
     if quarantine:
         bad = P.invalid_payloads(_decoded(spark, source, max_files)).select(
             "response_id", "attempt_id", "fetched_at", "error")
-        queries.append(_append(bad, quarantine, f"{checkpoint}/quarantine"))
+        queries.append(append(bad, quarantine, f"{checkpoint}/quarantine"))
     _await(*queries)
 
 
@@ -184,7 +185,7 @@ def follow_service(spark: SparkSession, url_template: str, target: str, checkpoi
     stream, and the next start asks again for the same days.
     """
     quotes = window_quotes(stream_rate_history(spark, url_template, start, end, timeout), keep=("window_start", "window_end"))
-    _await(_append(quotes.withColumnsRenamed({"window_start": "fetch_start", "window_end": "fetch_end"}), target, checkpoint, grows_with_data=False))
+    _await(append(quotes.withColumnsRenamed({"window_start": "fetch_start", "window_end": "fetch_end"}), target, checkpoint, grows_with_data=False))
 
 
 def latest_upsert(spark: SparkSession, source: str, store: ParquetStore, table: str,

@@ -129,6 +129,25 @@ def test_replace_range_keeps_boundaries_and_clears_empty_months(spark, history):
     assert _set(again) == want and again.count() == len(want)
 
 
+def test_a_stop_leaves_the_old_range_or_the_new_one(spark, history, monkeypatch):
+    path = new_folder(spark, "t-months")
+    S.write_month_partitions(history, path)
+    fresh = R.clean_lines(R.check_lines(_lines(spark, [("2024-02-05", "USD", 1.1)])))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    for step in ("_commit", "partitions"):
+        with monkeypatch.context() as patched:
+            patched.setattr(ParquetStore, step, stop)
+            with pytest.raises(KeyboardInterrupt):
+                S.replace_range(spark, path, fresh, "2024-02-01", "2024-06-29")
+        assert _set(S.read_month_partitions(spark, path).drop("month")) == _set(history)
+    commits = len(ParquetStore(spark, path)._commits())
+    S.replace_range(spark, path, fresh, "2024-02-01", "2024-06-29")
+    assert len(ParquetStore(spark, path)._commits()) == commits + 1
+
+
 def test_upsert_replaces_keys_and_is_idempotent(spark, history):
     store = ParquetStore(spark, new_folder(spark, "t-upsert"))
     S.seed_store(spark, store, history)
