@@ -73,6 +73,21 @@ def history_from_landed(landed: DataFrame) -> DataFrame:
     return dedup_exact(clean_lines(check_lines(landed)))
 
 
+def files_to_keep(checked: DataFrame) -> DataFrame:
+    """Per landing file: how many distinct records it holds, and how many of them no later file holds.
+
+    Each record is kept by the file that landed last, of several by the one whose name comes
+    last. A file that keeps nothing is removable: the history stays the same without it.
+    """
+    files = checked.groupBy("landing_file").agg(F.min("landed_at").alias("_landed"))
+    held = clean_lines(checked).select("landing_file", "date", "currency", canonical_rate(F.col("rate")).alias("rate")).distinct()
+    keeper = held.join(files, "landing_file").groupBy("date", "currency", "rate").agg(F.max(F.struct("_landed", "landing_file")).alias("_keeper"))
+    kept = keeper.groupBy(F.col("_keeper.landing_file").alias("landing_file")).agg(F.count(F.lit(1)).alias("n_kept"))
+    counts = held.groupBy("landing_file").agg(F.count(F.lit(1)).alias("n_records"))
+    report = files.join(counts, "landing_file", "left").join(kept, "landing_file", "left").fillna(0, ["n_records", "n_kept"])
+    return report.select("landing_file", "n_records", "n_kept", (F.col("n_kept") == 0).alias("removable"))
+
+
 def filter_codes(records: DataFrame, codes=TRACKED_CODES) -> DataFrame:
     """Rows whose currency is exactly one of the codes."""
     return records.where(F.col("currency").isin(list(codes)))

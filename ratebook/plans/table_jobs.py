@@ -17,7 +17,7 @@ from ratebook.plans.landed_reports import CHECKED_LINES_SQL
 from ratebook.sources import landing as LND
 from ratebook.sources import tables
 from ratebook.sources.warehouse import JdbcStore, ParquetStore, RefusingStore, check_db_args, write_with_failover
-from ratebook.sources.workspace import checkpoint_root, new_folder
+from ratebook.sources.workspace import checkpoint_root, materialised, new_folder
 
 
 # Opens the database inside the session's process, which stands in where no server is given.
@@ -36,6 +36,22 @@ def _prior_store(spark: SparkSession, folder: str) -> ParquetStore:
     return store
 
 
+def landing_cleanup(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Copy the landing without the files whose records later ones hold; report on every file.
+
+    The copy lies in ``landing`` under ``target`` (by default a new folder), the rejected lines of the files
+    left out in ``quarantine`` beside it, written first. The landing itself is not touched.
+    """
+    target = target or new_folder(spark, "cleaned-landing")
+    lines = tables.landed(spark, folder)
+    checked = R.check_lines(lines)
+    report = materialised(R.files_to_keep(checked))
+    removable = report.where("removable").select("landing_file")
+    R.rejected_lines(checked).join(removable, "landing_file", "left_semi").write.parquet(f"{target}/quarantine")
+    lines.join(removable, "landing_file", "left_anti").select(lines.columns).write.parquet(f"{target}/landing")
+    return report
+
+
 def json_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Land all quotes of valid responses twice at one place; read the landing back."""
     uri = LND.landing_path(new_folder(spark, "landing"), "currency_hist_records")
