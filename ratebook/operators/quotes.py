@@ -162,7 +162,7 @@ def approx_yearly_quartiles(history: DataFrame, codes=TRACKED_CODES, accuracy: i
 def top_codes(lines: DataFrame, k: int = 10) -> DataFrame:
     """The k codes with the most different lines, estimated by one sketch per code in one pass."""
     line = F.xxhash64("landing_file", "line_no")
-    counts = lines.groupBy("currency").agg(F.approx_count_distinct(line, 0.02).alias("est_lines"))
+    counts = lines.groupBy("currency").agg(F.approx_count_distinct(line, 0.005).alias("est_lines"))
     return counts.orderBy(F.col("est_lines").desc(), F.col("currency").asc()).limit(k)
 
 

@@ -69,8 +69,8 @@ class ParquetStore:
             stream.close()
         return json.loads(text)
 
-    def write_tables(self, tables: dict) -> dict:
-        """Write every table as a new version, then commit them together."""
+    def write_tables(self, tables: dict, same: dict | None = None) -> dict:
+        """Write every table as a new version, then commit them together; ``same`` names further tables with an equal one."""
         version = uuid.uuid4().hex[:12]
         paths = {}
         try:
@@ -80,10 +80,18 @@ class ParquetStore:
                 paths[name] = path
         except Exception as exc:
             raise WarehouseError(f"writing {name} failed; no table was changed") from exc
+        paths |= {name: paths[other] for name, other in (same or {}).items()}
         while not self._commit(paths):
             pass
         return paths
 
+    def write_part(self, name: str, part: str, rows: DataFrame, instead_of=()) -> None:
+        """Add one part to a table that is kept in parts, or replace it; the parts ``instead_of`` go with the same commit."""
+        path = f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(path)
+        while not self._commit({f"{name}/{old}": None for old in instead_of} | {f"{name}/{part}": path}):
+            pass
+
     def write_partitions(self, name: str, rows: DataFrame, by: str, replaced: list | None = None) -> None:
         """Replace partitions of a table together: those with the values ``replaced`` of the column ``by``, or all.
 

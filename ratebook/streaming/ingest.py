@@ -32,6 +32,9 @@ from ratebook.sources.http_source import stream_rate_history, window_quotes
 from ratebook.sources.warehouse import ParquetStore
 
 
+#: Parts of a changing table that are read as they are; more are merged into one.
+MERGED_PARTS = 20
+
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 CHANGELOG_KEY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
@@ -92,7 +95,7 @@ def append(df: DataFrame, path: str, checkpoint: str, grows_with_data: bool = Tr
 
 def _into_store(df: DataFrame, store: ParquetStore, table: str, checkpoint: str, mode: str = "complete",
                 grows_with_data: bool = True):
-    """Commit each micro-batch's full result as the table's next version."""
+    """Commit each micro-batch's full result, which must be small, as the table's next version."""
     def commit(batch: DataFrame, batch_id: int) -> None:
         store.write_tables({table: batch})
     with state_store(df.sparkSession, grows_with_data):
@@ -100,6 +103,35 @@ def _into_store(df: DataFrame, store: ParquetStore, table: str, checkpoint: str,
                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def _changes_into_store(df: DataFrame, store: ParquetStore, table: str, checkpoint: str, key: str):
+    """Commit the rows that each micro-batch changes as a part of the table; ``changing_table`` reads it.
+
+    So a batch costs what it changes, not what the table holds. Every MERGED_PARTS
+    batches the parts become one. Repeating a batch after a stop changes nothing.
+    """
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        changed, parts = batch.withColumn("_batch", F.lit(batch_id).cast("long")), store.partitions(table)
+        if len(parts) > MERGED_PARTS:
+            merged = _latest(df.sparkSession.read.parquet(*parts.values()), key)
+            store.write_part(table, f"before={batch_id}", merged, instead_of=parts)
+        store.write_part(table, f"batch={batch_id}", changed)
+
+    with state_store(df.sparkSession, grows_with_data=True):
+        return (df.writeStream.outputMode("update").foreachBatch(commit)
+                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def _latest(changes: DataFrame, key: str) -> DataFrame:
+    """The last state of each key."""
+    last = F.max_by(F.struct(*changes.columns), "_batch").alias("last")
+    return changes.groupBy(key).agg(last).select("last.*")
+
+
+def changing_table(store: ParquetStore, table: str, key: str) -> DataFrame:
+    """The current rows of a table that a stream keeps up to date by its changes."""
+    return _latest(store.spark.read.parquet(*store.partitions(table).values()), key).drop("_batch")
+
+
 def _await(*queries) -> None:
     for q in queries:
         q.awaitTermination()
@@ -233,7 +265,7 @@ def run_progress(spark: SparkSession, source: str, store: ParquetStore, table: s
         F.coalesce(F.sum("n_quotes"), F.lit(0)).cast("long").alias("n_quotes"),
         F.max("fetched_at").alias("last_fetched_at"),
     )
-    _await(_into_store(progress, store, table, checkpoint))
+    _await(_changes_into_store(progress, store, table, checkpoint, "attempt_id"))
 
 
 def landing_files(spark: SparkSession, source: str, store: ParquetStore, table: str,
@@ -246,7 +278,7 @@ def landing_files(spark: SparkSession, source: str, store: ParquetStore, table:
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(F.col("reason").isNotNull()).alias("n_rejected"),
     )
-    _await(_into_store(files, store, table, checkpoint))
+    _await(_changes_into_store(files, store, table, checkpoint, "landing_file"))
 
 
 def snapshot_refresh(spark: SparkSession, source: str, store: ParquetStore, table: str,
@@ -268,7 +300,7 @@ def snapshot_refresh(spark: SparkSession, source: str, store: ParquetStore, tabl
             snap = store.read_table(snap_table).unionByName(batch).distinct()
         snap = snap.persist()
         try:
-            store.write_tables({snap_table: snap, table: snap, CURRENCY_TABLE: R.project_currency(snap)})
+            store.write_tables({table: snap, CURRENCY_TABLE: R.project_currency(snap)}, same={snap_table: table})
         finally:
             snap.unpersist()
 

@@ -72,3 +72,18 @@ def test_state_store_keeps_session_choice(spark):
         assert spark.conf.get(key) == ingest.HDFS_PROVIDER
     finally:
         spark.conf.unset(key)
+
+
+def test_changes_add_up_to_the_whole_result(spark, odd, monkeypatch):
+    """Landing files register over many starts, with their parts merged on the way."""
+    monkeypatch.setattr(ingest, "MERGED_PARTS", 2)
+    landed = spark.read.parquet(f"{odd}/landed_records.parquet")
+    store, source, checkpoint = ParquetStore(spark, new_folder(spark, "t-store")), new_folder(spark, "t-source"), new_folder(spark, "t-ckpt")
+    for part in range(6):  # lines of one file come with several parts
+        landed.where(f"pmod(line_no, 6) = {part}").write.mode("append").parquet(source)
+        ingest.landing_files(spark, source, store, "files", checkpoint)
+        assert len(store.partitions("files")) <= 4
+    lines = landed.dropDuplicates(["landing_file", "line_no"]).groupBy("landing_file").count()
+    got = ingest.changing_table(store, "files", "landing_file")
+    assert got.columns == ["landing_file", "attempt_id", "landed_at", "n_lines", "n_rejected"]
+    assert sorted(map(tuple, got.select("landing_file", "n_lines").collect())) == sorted(map(tuple, lines.collect()))
