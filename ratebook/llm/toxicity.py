@@ -1,8 +1,9 @@
 """Toxicity by the nearest labelled examples.
 
-Texts are compared by the cosine of their TF-IDF vectors over the terms that tell
-toxic examples from others: words, and the beginnings of words, which inflected
-forms share. The examples lie in an inverted index whose postings are cut into
+Texts are compared by the cosine of their TF-IDF vectors over all words of the
+examples. A term that toxic examples hold more often than chance explains weighs
+more by how much it tells; among such terms are also the beginnings of words, which
+inflected forms share. The examples lie in an inverted index whose postings are cut into
 blocks with the greatest weight of each, so a search skips every block that
 cannot hold one of the nearest examples and still finds exactly those.
 """
@@ -19,21 +20,28 @@ from ratebook.llm.tables import documents as read_documents
 from ratebook.llm.tables import map_batches, stored
 from ratebook.llm.text import NON_WORD, Words, alphabet, blocks
 
-#: Labelled rows used at most, and terms kept.
-EXAMPLES, TERMS = 10_000, 4_000
-#: Bytes of the word beginnings that are terms beside whole words.
+#: Labelled rows used at most.
+EXAMPLES = 10_000
+#: Bytes of the word beginnings that may be terms beside whole words.
 BEGINNINGS = (4, 5, 6, 7)
 BLOCK, NEAREST, EVIDENCE = 64, 15, 3
+#: Blocks that are searched before the others' bounds are looked at again.
+FIRST_BLOCKS = 8
+#: A vote counts the inverse square of its distance, one less the cosine, plus this.
+CLOSEST = 0.05
 TOXIC = 0.7
 
 
 def terms(offsets: np.ndarray, data: np.ndarray, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, term, count) of a block of texts, sorted; with ``known``, sorted terms, only those, by their number."""
+    """(text, term, count) of a block of texts, sorted; with ``known``, sorted terms, only those, by their number.
+
+    Terms are hashes, odd for whole words and even for beginnings.
+    """
     words = Words(offsets, data, alphabet(NON_WORD))
     text, value = [], []
     for first in (None, *BEGINNINGS):
         own = slice(None) if first is None else words.end - words.start > first
-        hashes = words.hashes(first)[own] ^ np.uint64(first or 0)
+        hashes = (words.hashes(first)[own] ^ np.uint64(first or 0)) & ~np.uint64(1) | np.uint64(first is None)
         rows = words.text[own]
         if known is not None:
             at = np.searchsorted(known, hashes).clip(max=len(known) - 1)
@@ -58,63 +66,80 @@ def _example_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
                                       ["doc_id", "toxic", "term", "count"])
 
 
+def _ranges(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """All numbers from each begin to its end."""
+    size = end - begin
+    return np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
 class Examples:
-    """Block-max inverted index of the labelled examples that hold any of the terms.
+    """Block-max inverted index of the labelled examples.
 
-    ``rows``: doc_id, toxic, term (the hash) and count. ``plain_rate`` is the share of toxic
-    ones among examples without a term, the score of texts without one.
+    ``rows``: doc_id, toxic, term (the hash) and count. ``known``: every term with the
+    number of examples that hold it (both) and how much more it weighs than others (factor).
     """
 
-    def __init__(self, rows: pa.Table, frequency: dict[int, int], n_examples: int, n_toxic: int):
-        self.terms = np.array(sorted(np.array(list(frequency), np.int64).view(np.uint64)), np.uint64)
-        doc_ids, toxic, value, count = (rows.column(x).to_numpy() for x in ("doc_id", "toxic", "term", "count"))
-        self.doc_ids, first, example = np.unique(doc_ids, return_index=True, return_inverse=True)
-        self.toxic = toxic[first].astype(float)
-        rest = n_examples - len(self.doc_ids)
-        self.plain_rate = (n_toxic - self.toxic.sum() + 0.1) / (rest + 1)
+    def __init__(self, rows: pa.Table, known: pa.Table, n_examples: int, n_toxic: int):
+        value, both, factor = (known.column(x).to_numpy() for x in ("term", "both", "factor"))
+        order = np.argsort(value.view(np.uint64))
+        self.terms = value.view(np.uint64)[order]
+        self.idf = ((np.log((n_examples + 1) / both) + 1) * factor)[order]
         self.rate = n_toxic / max(n_examples, 1)
-        self.idf = np.log((n_examples + 1) / np.array([frequency[t] for t in self.terms.view(np.int64).tolist()], float)) + 1
-        term = np.searchsorted(self.terms, value.view(np.uint64))
+        term, count = np.searchsorted(self.terms, rows.column("term").to_numpy().view(np.uint64)), rows.column("count").to_numpy()
         weight = self.idf[term] * (1 + np.log(count))
+        doc_ids, first, example = np.unique(rows.column("doc_id").to_numpy(), return_index=True, return_inverse=True)
+        # Examples that share their heaviest term lie together, so that few blocks matter to a text.
+        heaviest = np.zeros(len(doc_ids), np.int64)
+        rising = np.argsort(weight, kind="stable")
+        heaviest[example[rising]] = term[rising]
+        moved = np.argsort(heaviest, kind="stable")
+        self.doc_ids, self.toxic = doc_ids[moved], rows.column("toxic").to_numpy()[first][moved].astype(float)
+        example = np.argsort(moved)[example]
         weight /= np.sqrt(np.bincount(example, weight**2))[example]
         order = np.lexsort((example, term))
-        self.example, self.weight = example[order], weight[order]
-        blocks_of = self.example // BLOCK
-        self.n_blocks = len(self.doc_ids) // BLOCK + 1
-        cell = term[order] * self.n_blocks + blocks_of
-        self.begin = np.searchsorted(cell, np.arange(len(self.terms) * self.n_blocks + 1))
-        self.greatest = np.zeros(len(self.terms) * self.n_blocks)
-        np.maximum.at(self.greatest, cell, self.weight)
-        self.greatest = self.greatest.reshape(-1, self.n_blocks)
+        term, self.example, self.weight = term[order], example[order].astype(np.int32), weight[order].astype(np.float32)
+        # A cell holds the postings of one term in one block.
+        block = self.example // BLOCK
+        new = np.flatnonzero(np.diff(term, prepend=-1) | np.diff(block, prepend=-1))
+        self.cell, self.block = np.append(new, len(term)), block[new]
+        self.greatest = np.maximum.reduceat(self.weight, new) if len(new) else self.weight
+        self.begin = np.searchsorted(term[new], np.arange(len(self.terms) + 1))
 
     def nearest(self, term: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(examples, cosines) of the NEAREST examples that share a term, nearest first."""
         weight = self.idf[term] * (1 + np.log(count))
         weight /= np.sqrt((weight**2).sum())
-        bound = weight @ self.greatest[term]
+        cells = _ranges(self.begin[term], self.begin[term + 1])
+        weight = np.repeat(weight, self.begin[term + 1] - self.begin[term])
+        blocks_of = self.block[cells]
+        bound = np.bincount(blocks_of, weight * self.greatest[cells]) * (1 + 1e-6)
         found, cosine = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(found) == NEAREST and bound[block] < cosine[-1]:
-                break
-            score = np.zeros(BLOCK)
-            for t, w in zip(term * self.n_blocks + block, weight):
-                here = slice(self.begin[t], self.begin[t + 1])
-                score[self.example[here] - block * BLOCK] += w * self.weight[here]
+        wanted = np.zeros(len(bound), bool)
+        wanted[np.argsort(-bound)[:FIRST_BLOCKS]] = True
+        rest = ~wanted
+        for _ in range(2):
+            here = wanted[blocks_of]
+            begin, end = self.cell[cells[here]], self.cell[cells[here] + 1]
+            at = _ranges(begin, end)
+            score = np.bincount(self.example[at], np.repeat(weight[here], end - begin) * self.weight[at])
             some = np.flatnonzero(score)
-            found, cosine = np.append(found, some + block * BLOCK), np.append(cosine, score[some])
+            found, cosine = np.append(found, some), np.append(cosine, score[some])
             best = np.lexsort((found, -cosine))[:NEAREST]
             found, cosine = found[best], cosine[best]
+            wanted = rest & (bound > 0) & (bound >= (cosine[-1] if len(cosine) == NEAREST else 0))
+            if not wanted.any():
+                break
         return found, cosine
 
     def score(self, term: np.ndarray, count: np.ndarray) -> tuple[float, list[int]]:
-        """Votes weighted by nearness, with the general rate as one more faint voter, and the nearest examples."""
+        """Votes weighted by nearness, with the general rate as one more distant voter, and the nearest examples."""
         found, cosine = self.nearest(term, count)
-        votes = cosine**2
-        return float((votes @ self.toxic[found] + 0.1 * self.rate) / (votes.sum() + 0.1)), self.doc_ids[found[:EVIDENCE]].tolist()
+        votes = (1 + CLOSEST - np.minimum(cosine, 1)) ** -2
+        return float((votes @ self.toxic[found] + self.rate) / (votes.sum() + 1)), self.doc_ids[found[:EVIDENCE]].tolist()
 
 
 def _score(batch: pa.RecordBatch, examples: Examples) -> pa.RecordBatch:
-    scores, evidence = np.full(batch.num_rows, examples.plain_rate), [[] for _ in range(batch.num_rows)]
+    scores, evidence = np.full(batch.num_rows, examples.rate), [[] for _ in range(batch.num_rows)]
     for row, offsets, data in blocks(batch.column("text")) if len(examples.terms) else ():
         text, term, count = terms(offsets, data, examples.terms)
         cuts = np.flatnonzero(np.diff(text, prepend=-1))
@@ -126,7 +151,7 @@ def _score(batch: pa.RecordBatch, examples: Examples) -> pa.RecordBatch:
 
 
 def learn(documents: DataFrame, labelled: DataFrame) -> Examples:
-    """The index over at most EXAMPLES rows of ``labelled`` (doc_id, toxic) and the TERMS that tell most, none of them by chance."""
+    """The index over all words of at most EXAMPLES rows of ``labelled`` (doc_id, toxic)."""
     chosen = sample(labelled.where("toxic IS NOT NULL").select("doc_id", "toxic"), EXAMPLES)
     chosen = labelled.sparkSession.createDataFrame(chosen.toArrow()) if not chosen.isEmpty() else chosen
     n, toxic = chosen.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
@@ -141,18 +166,19 @@ def learn(documents: DataFrame, labelled: DataFrame) -> Examples:
     counted = stored(found.groupBy("term").agg(both.alias("both"), own.alias("own")), "term-counts")
     # Of so many terms, one reaches this ratio by chance.
     by_chance = float(np.log(max(counted.count(), 1)))
-    telling = (counted.where(f"own > both * {rate}").withColumn("ratio", ratio).where(F.col("ratio") >= by_chance)
-               .orderBy(F.desc("ratio"), "term").limit(TERMS).select("term", "both"))
-    frequency = {r.term: r.both for r in telling.collect()}
-    rows = found.join(telling.select("term"), "term", "left_semi").select("doc_id", "toxic", "term", "count").toArrow()
-    return Examples(rows, frequency, n, toxic)
+    telling = (F.col("own") > F.col("both") * rate) & (ratio >= by_chance)
+    known = stored(counted.select("term", "both", F.when(telling, 1 + ratio).otherwise(1.0).alias("factor")).where("factor > 1 OR term % 2 != 0"), "known-terms")
+    rows = found.join(known.select("term"), "term", "left_semi").select("doc_id", "toxic", "term", "count")
+    return Examples(rows.toArrow(), known.toArrow(), n, toxic)
 
 
 def toxicity_scores(documents: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Rows (doc_id, score, evidence) for every text: the chance that it is toxic and the examples that say so.
+    """Rows (doc_id, score, evidence) for every text: the chance that it is toxic and the nearest examples.
 
-    Null and empty texts and texts without a telling term get the rate of such examples and
-    no evidence. ``labelled`` holds the training rows; without any, scores are low and alike.
+    Whole texts are compared, however long. Null and empty texts and those that share no word with
+    an example get the general rate and no evidence. ``labelled`` holds the training rows;
+    without any, every score is 0. Rows that repeat a doc_id are scored one by one. Other
+    columns are ignored; no documents give no rows.
     """
     return map_batches(documents.select("doc_id", "text"), partial(_score, examples=learn(documents, labelled)),
                        "doc_id long, score double, evidence array<long>")

@@ -54,8 +54,8 @@ def test_nearest_examples_equal_all_cosines():
     doc, term = np.nonzero(count)
     toxic = random.integers(0, 2, n)
     rows = pa.table({"doc_id": doc * 10, "toxic": toxic[doc], "term": term + 1, "count": count[doc, term]})
-    frequency = {t + 1: int((count[:, t] > 0).sum()) for t in range(terms)}
-    index = toxicity.Examples(rows, frequency, n, int(toxic.sum()))
+    known = pa.table({"term": np.arange(terms)[::-1] + 1, "both": (count > 0).sum(0)[::-1], "factor": random.choice([1.0, 1.0, 9.0], terms)})
+    index = toxicity.Examples(rows, known, n, int(toxic.sum()))
     own = np.unique(doc)
     weight = np.where(count > 0, (1 + np.log(np.maximum(count, 1))) * index.idf, 0)[own]
     weight /= np.linalg.norm(weight, axis=1, keepdims=True)
@@ -63,4 +63,18 @@ def test_nearest_examples_equal_all_cosines():
         asked = np.flatnonzero(count[own[row]])
         found, cosine = index.nearest(asked, count[own[row], asked])
         every = np.sort(weight @ weight[row])[::-1][: toxicity.NEAREST]
-        assert np.allclose(cosine, every) and np.allclose((weight @ weight[row])[found], cosine)
+        place = np.searchsorted(own * 10, index.doc_ids[found])
+        assert np.allclose(cosine, every, atol=1e-5) and np.allclose((weight @ weight[row])[place], cosine, atol=1e-5)
+
+
+def test_a_copy_of_an_example_finds_it(spark, make_docs):
+    """Made-up texts; the only rude word occurs in a single example, too seldom to tell."""
+    random = np.random.default_rng(2)
+    word = lambda: "".join(random.choice(list("abcdefgh"), 4))
+    texts = [" ".join(word() for _ in range(30)) for _ in range(200)]
+    texts[7] += " blockhead"
+    labelled = spark.createDataFrame([(i, int(i == 7 or i % 40 == 1)) for i in range(200)], "doc_id long, toxic int")
+    docs = make_docs([*enumerate(texts), (900, texts[7]), (901, texts[8])])
+    found = {r.doc_id: r for r in toxicity.toxicity_scores(docs, labelled).collect()}
+    assert found[900].evidence[0] == 7 and found[900].score > 0.7
+    assert found[901].evidence[0] == 8 and found[901].score < 0.3
