@@ -5,9 +5,11 @@ examples. A term that toxic examples hold more often than chance explains weighs
 more by how much it tells; among such terms are also the beginnings of words, which
 inflected forms share. The examples lie in an inverted index whose postings are cut into
 blocks with the greatest weight of each, so a search skips every block that
-cannot hold one of the nearest examples and still finds exactly those.
+cannot hold one of the nearest examples and still finds exactly those. The few words
+that most examples hold have a matrix instead, multiplied with many texts at once.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -24,9 +26,11 @@ from ratebook.llm.text import NON_WORD, Words, alphabet, blocks
 EXAMPLES = 10_000
 #: Bytes of the word beginnings that may be terms beside whole words.
 BEGINNINGS = (4, 5, 6, 7)
-BLOCK, NEAREST, EVIDENCE = 64, 15, 3
+BLOCK, NEAREST, EVIDENCE = 256, 15, 3
+#: Terms of the matrix, and texts that are multiplied with it at once.
+FREQUENT, TEXTS = 512, 256
 #: Blocks that are searched before the others' bounds are looked at again.
-FIRST_BLOCKS = 8
+FIRST_BLOCKS = 4
 #: A vote counts the inverse square of its distance, one less the cosine, plus this.
 CLOSEST = 0.05
 TOXIC = 0.7
@@ -82,60 +86,81 @@ class Examples:
     def __init__(self, rows: pa.Table, known: pa.Table, n_examples: int, n_toxic: int):
         value, both, factor = (known.column(x).to_numpy() for x in ("term", "both", "factor"))
         order = np.argsort(value.view(np.uint64))
-        self.terms = value.view(np.uint64)[order]
-        self.idf = ((np.log((n_examples + 1) / both) + 1) * factor)[order]
+        self.terms, both = value.view(np.uint64)[order], both[order]
+        self.idf = (np.log((n_examples + 1) / both) + 1) * factor[order]
         self.rate = n_toxic / max(n_examples, 1)
-        term, count = np.searchsorted(self.terms, rows.column("term").to_numpy().view(np.uint64)), rows.column("count").to_numpy()
-        weight = self.idf[term] * (1 + np.log(count))
+        term = np.searchsorted(self.terms, rows.column("term").to_numpy().view(np.uint64)).astype(np.int32)
+        weight = (self.idf[term] * (1 + np.log(rows.column("count").to_numpy()))).astype(np.float32)
         doc_ids, first, example = np.unique(rows.column("doc_id").to_numpy(), return_index=True, return_inverse=True)
         # Examples that share their heaviest term lie together, so that few blocks matter to a text.
-        heaviest = np.zeros(len(doc_ids), np.int64)
+        heaviest = np.zeros(len(doc_ids), np.int32)
         rising = np.argsort(weight, kind="stable")
         heaviest[example[rising]] = term[rising]
         moved = np.argsort(heaviest, kind="stable")
         self.doc_ids, self.toxic = doc_ids[moved], rows.column("toxic").to_numpy()[first][moved].astype(float)
-        example = np.argsort(moved)[example]
-        weight /= np.sqrt(np.bincount(example, weight**2))[example]
+        example = np.argsort(moved).astype(np.int32)[example]
+        weight /= np.sqrt(np.bincount(example, weight.astype(float) ** 2))[example]
+
+        #: The row of the matrix for each frequent term, else -1.
+        self.row = np.full(len(self.terms), -1, np.int32)
+        frequent = np.argsort(-both, kind="stable")[:FREQUENT]
+        self.row[frequent] = np.arange(len(frequent))
+        self.matrix = np.zeros((len(frequent), len(doc_ids)), np.float32)
+        inside = self.row[term] >= 0
+        self.matrix[self.row[term[inside]], example[inside]] = weight[inside]
+
+        term, example, weight = term[~inside], example[~inside], weight[~inside]
         order = np.lexsort((example, term))
-        term, self.example, self.weight = term[order], example[order].astype(np.int32), weight[order].astype(np.float32)
+        term, self.example, self.weight = term[order], example[order], weight[order]
         # A cell holds the postings of one term in one block.
         block = self.example // BLOCK
         new = np.flatnonzero(np.diff(term, prepend=-1) | np.diff(block, prepend=-1))
-        self.cell, self.block = np.append(new, len(term)), block[new]
+        self.cell, self.block = np.append(new, len(term)).astype(np.int32), block[new]
         self.greatest = np.maximum.reduceat(self.weight, new) if len(new) else self.weight
-        self.begin = np.searchsorted(term[new], np.arange(len(self.terms) + 1))
-
-    def nearest(self, term: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(examples, cosines) of the NEAREST examples that share a term, nearest first."""
-        weight = self.idf[term] * (1 + np.log(count))
-        weight /= np.sqrt((weight**2).sum())
-        cells = _ranges(self.begin[term], self.begin[term + 1])
-        weight = np.repeat(weight, self.begin[term + 1] - self.begin[term])
-        blocks_of = self.block[cells]
-        bound = np.bincount(blocks_of, weight * self.greatest[cells]) * (1 + 1e-6)
-        found, cosine = np.zeros(0, np.int64), np.zeros(0)
-        wanted = np.zeros(len(bound), bool)
-        wanted[np.argsort(-bound)[:FIRST_BLOCKS]] = True
+        self.begin = np.searchsorted(term[new], np.arange(len(self.terms) + 1)).astype(np.int32)
+
+    def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text, given as its terms and their counts, (examples, cosines) of the NEAREST that share a term, nearest first."""
+        for begin in range(0, len(texts), TEXTS):
+            some = texts[begin : begin + TEXTS]
+            weights = [self.idf[term] * (1 + np.log(count)) for term, count in some]
+            weights = [w / np.sqrt((w**2).sum()) for w in weights]
+            asked = np.zeros((len(some), len(self.matrix)), np.float32)
+            for line, (term, _), weight in zip(asked, some, weights):
+                inside = self.row[term] >= 0
+                line[self.row[term[inside]]] = weight[inside]
+            for (term, _), weight, cosine in zip(some, weights, asked @ self.matrix):
+                rest = self.row[term] < 0
+                yield self._finished(term[rest], weight[rest], cosine)
+
+    def _finished(self, term: np.ndarray, weight: np.ndarray, cosine: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Add what the other terms contribute, block by block from the most promising ones on."""
+        size = self.begin[term + 1] - self.begin[term]
+        cells, weight = _ranges(self.begin[term], self.begin[term + 1]), np.repeat(weight, size)
+        block = self.block[cells]
+        bound = np.maximum.reduceat(cosine, np.arange(0, len(cosine), BLOCK))
+        bound = (bound + np.bincount(block, weight * self.greatest[cells], len(bound))) * (1 + 1e-5)
+        score, wanted = np.zeros(len(cosine)), np.zeros(len(bound), bool)
+        wanted[np.argpartition(-bound, FIRST_BLOCKS)[:FIRST_BLOCKS] if len(bound) > FIRST_BLOCKS else slice(None)] = True
         rest = ~wanted
-        for _ in range(2):
-            here = wanted[blocks_of]
-            begin, end = self.cell[cells[here]], self.cell[cells[here] + 1]
+        while wanted.any():
+            mine = np.flatnonzero(wanted[block])
+            begin, end = self.cell[cells[mine]], self.cell[cells[mine] + 1]
             at = _ranges(begin, end)
-            score = np.bincount(self.example[at], np.repeat(weight[here], end - begin) * self.weight[at])
-            some = np.flatnonzero(score)
-            found, cosine = np.append(found, some), np.append(cosine, score[some])
-            best = np.lexsort((found, -cosine))[:NEAREST]
-            found, cosine = found[best], cosine[best]
-            wanted = rest & (bound > 0) & (bound >= (cosine[-1] if len(cosine) == NEAREST else 0))
-            if not wanted.any():
-                break
-        return found, cosine
-
-    def score(self, term: np.ndarray, count: np.ndarray) -> tuple[float, list[int]]:
+            more = np.bincount(self.example[at], np.repeat(weight[mine], end - begin) * self.weight[at], len(cosine))
+            own = np.repeat(wanted, BLOCK)[: len(score)]
+            score[own] = cosine[own] + more[own]
+            least = np.partition(score, -NEAREST)[-NEAREST] if len(score) > NEAREST else 0
+            wanted, rest = rest & (bound >= least), rest & (bound < least)
+        found = np.flatnonzero(score >= max(least, 1e-9))
+        found = found[np.lexsort((found, -score[found]))[:NEAREST]]
+        return found, score[found]
+
+    def scores(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[float, list[int]]]:
         """Votes weighted by nearness, with the general rate as one more distant voter, and the nearest examples."""
-        found, cosine = self.nearest(term, count)
-        votes = (1 + CLOSEST - np.minimum(cosine, 1)) ** -2
-        return float((votes @ self.toxic[found] + self.rate) / (votes.sum() + 1)), self.doc_ids[found[:EVIDENCE]].tolist()
+        for found, cosine in self.nearest(texts):
+            votes = (1 + CLOSEST - np.minimum(cosine, 1)) ** -2
+            yield float((votes @ self.toxic[found] + self.rate) / (votes.sum() + 1)), self.doc_ids[found[:EVIDENCE]].tolist()
 
 
 def _score(batch: pa.RecordBatch, examples: Examples) -> pa.RecordBatch:
@@ -143,9 +168,9 @@ def _score(batch: pa.RecordBatch, examples: Examples) -> pa.RecordBatch:
     for row, offsets, data in blocks(batch.column("text")) if len(examples.terms) else ():
         text, term, count = terms(offsets, data, examples.terms)
         cuts = np.flatnonzero(np.diff(text, prepend=-1))
-        for begin, end in zip(cuts, [*cuts[1:], len(text)]):
-            at = row + text[begin]
-            scores[at], evidence[at] = examples.score(term[begin:end].astype(np.int64), count[begin:end])
+        texts = [(term[begin:end].astype(np.int64), count[begin:end]) for begin, end in zip(cuts, [*cuts[1:], len(text)])]
+        for at, found in zip(row + text[cuts], examples.scores(texts)):
+            scores[at], evidence[at] = found
     return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores), pa.array(evidence, pa.list_(pa.int64()))],
                                       ["doc_id", "score", "evidence"])
 
@@ -168,7 +193,7 @@ def learn(documents: DataFrame, labelled: DataFrame) -> Examples:
     by_chance = float(np.log(max(counted.count(), 1)))
     telling = (F.col("own") > F.col("both") * rate) & (ratio >= by_chance)
     known = stored(counted.select("term", "both", F.when(telling, 1 + ratio).otherwise(1.0).alias("factor")).where("factor > 1 OR term % 2 != 0"), "known-terms")
-    rows = found.join(known.select("term"), "term", "left_semi").select("doc_id", "toxic", "term", "count")
+    rows = found.join(known.select("term"), "term", "left_semi").select("doc_id", "toxic", "term", F.col("count").cast("int"))
     return Examples(rows.toArrow(), known.toArrow(), n, toxic)
 
 

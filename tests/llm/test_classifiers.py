@@ -45,9 +45,11 @@ def test_odd_rows(spark, make_docs, odd_texts, scores, label):
     assert scores(make_docs([]), known).collect() == []
 
 
-def test_nearest_examples_equal_all_cosines():
+@pytest.mark.parametrize("frequent", [0, 7, 512])
+def test_nearest_examples_equal_all_cosines(monkeypatch, frequent):
     import pyarrow as pa
 
+    monkeypatch.setattr(toxicity, "FREQUENT", frequent)
     random = np.random.default_rng(5)
     n, terms = 900, 60
     count = random.integers(0, 4, (n, terms)) * (random.random((n, terms)) < 0.15)
@@ -61,7 +63,7 @@ def test_nearest_examples_equal_all_cosines():
     weight /= np.linalg.norm(weight, axis=1, keepdims=True)
     for row in range(0, len(own), 40):
         asked = np.flatnonzero(count[own[row]])
-        found, cosine = index.nearest(asked, count[own[row], asked])
+        [(found, cosine)] = index.nearest([(asked, count[own[row], asked])])
         every = np.sort(weight @ weight[row])[::-1][: toxicity.NEAREST]
         place = np.searchsorted(own * 10, index.doc_ids[found])
         assert np.allclose(cosine, every, atol=1e-5) and np.allclose((weight @ weight[row])[place], cosine, atol=1e-5)
