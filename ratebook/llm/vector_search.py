@@ -7,6 +7,7 @@ by the coarse bound are dropped before the finer ones are tried; survivors are s
 exactly.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -14,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratebook.llm.tables import map_batches, stored
+from ratebook.llm.tables import stored
+from ratebook.sources.workspace import ship_package
 
 QUERY_BLOCK = 2_048
 CHUNK = 2_048
@@ -35,14 +37,12 @@ def _statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.concatenate([np.stack((p.mean(1), p.std(1)), 1) * np.sqrt(p.shape[1]) for p in parts], axis=1)
 
 
-def _best(batch: pa.RecordBatch, ids: np.ndarray, queries: np.ndarray, k: int) -> pa.RecordBatch:
-    """The k best candidates of the batch for each query, ties to smaller ids."""
+def _best(batches: Iterator[pa.RecordBatch], ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
+    """The k best candidates of all batches for each query, ties to smaller ids."""
     top = np.full((len(ids), k), np.iinfo(np.int64).min)  # scores so far
     names = np.full((len(ids), k), np.iinfo(np.int64).max)
     coarse = [_statistics(queries, n) for n in LEVELS]
-    others, vectors = batch.column("vec_id").to_numpy(), _matrix(batch.column("vector"), queries.shape[1])
-    for begin in range(0, len(others), CHUNK):
-        own, rows = others[begin : begin + CHUNK], vectors[begin : begin + CHUNK]
+    for own, rows in _chunks(batches, queries.shape[1]):
         least = top[:, -1:].astype(float)
         maybe = ids[:, None] != own
         for level, known in zip(LEVELS, coarse):
@@ -57,33 +57,40 @@ def _best(batch: pa.RecordBatch, ids: np.ndarray, queries: np.ndarray, k: int) -
             order = np.lexsort((name, ~score))[:k]
             top[query], names[query] = score[order], name[order]
     real = names != np.iinfo(np.int64).max
-    return pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, k).reshape(-1, k)[real]), pa.array(names[real]), pa.array(top[real])],
-                                      ["query_id", "vec_id", "score"])
+    yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, k).reshape(-1, k)[real]), pa.array(names[real]), pa.array(top[real])],
+                                     ["query_id", "vec_id", "score"])
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        ids, vectors = batch.column("vec_id").to_numpy(), _matrix(batch.column("vector"), width)
+        for begin in range(0, len(ids), CHUNK):
+            yield ids[begin : begin + CHUNK], vectors[begin : begin + CHUNK]
 
 
 def top_matches(vectors: DataFrame, every: int = 50, k: int = 5) -> DataFrame:
     """Rows (query_id, rank, vec_id, score): the k best inner products of each query with all other vectors.
 
     ``vectors``: vec_id and vector, an array of long. Queries are the rows whose vec_id is
-    divisible by ``every``; they meet all rows in blocks of QUERY_BLOCK, which bounds what
-    is sent to the executors. Ties go to the smaller vec_id. Null vectors and those with
-    null components take no part; shorter ones count as padded with zeros. With k others
-    or fewer, all are returned.
+    divisible by ``every``; they meet all rows in blocks of about QUERY_BLOCK, one after the
+    other, which bounds what is held and sent at a time. Ties go to the smaller vec_id. Null vectors
+    and those with null components take no part; shorter ones count as padded with zeros. Of
+    rows that repeat a vec_id the largest vector counts. With k others or fewer, all
+    are returned. Other columns are ignored; no vectors give no rows.
     """
-    vectors = stored(vectors.where(F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull())).select("vec_id", "vector"), "vectors")
+    spark = vectors.sparkSession
+    known = vectors.where(F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull()))
+    vectors = stored(known.groupBy("vec_id").agg(F.max("vector").alias("vector")), "vectors")
     asked = vectors.where(F.pmod("vec_id", F.lit(every)) == 0)
     width = vectors.agg(F.coalesce(F.max(F.size("vector")), F.lit(0))).first()[0]
+    ship_package(spark)
+    found = spark.createDataFrame([], "query_id long, vec_id long, score long")
     n = -(-asked.count() // QUERY_BLOCK)
-    found = None
     for block in range(n):
         part = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(n)) == block).toArrow().combine_chunks()
-        if not part.num_rows:
-            continue
-        step = partial(_best, ids=part.column("vec_id").to_numpy(), queries=_matrix(part.column("vector").chunk(0), width), k=k)
-        best = map_batches(vectors, step, "query_id long, vec_id long, score long")
-        found = best if found is None else found.union(best)
-    if found is None:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+        if part.num_rows:
+            step = partial(_best, ids=part.column("vec_id").to_numpy(), queries=_matrix(part.column("vector").chunk(0), width), k=k)
+            found = found.union(stored(vectors.mapInArrow(step, found.schema), "matches"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

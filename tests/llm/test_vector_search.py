@@ -1,5 +1,6 @@
 import numpy as np
 
+from ratebook.llm import vector_search
 from ratebook.llm.vector_search import top_matches
 
 
@@ -29,3 +30,14 @@ def test_fewer_others_than_asked_for(spark):
     rows = [(0, [1, 2]), (1, [3, 4]), (2, [-1, -1])]
     assert matches(spark, rows, 1, 5) == sorted(expected(rows, 1, 5))
     assert matches(spark, rows[:1], 1, 5) == matches(spark, [], 1, 5) == []
+
+
+def test_repeated_rows_count_once(spark):
+    rows = [(i, [i % 7, i % 5, -i % 3]) for i in range(120)]
+    assert matches(spark, [*rows, *rows[45:55], *rows[:1]], 50, 5) == sorted(expected(rows, 50, 5))
+
+
+def test_queries_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 7)
+    rows = [(i, [i % 17, i % 5, -i % 3]) for i in range(200)]
+    assert matches(spark, rows, 10, 5) == sorted(expected(rows, 10, 5))
