@@ -7,10 +7,12 @@ place of any token is found without decoding what lies before it.
 """
 
 from functools import partial
+from itertools import count
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,14 +23,14 @@ from ratebook.sources.workspace import new_folder, ship_package
 
 SHARD_TOKENS = 1_000_000
 PARTITION_DOCUMENTS = 20_000
-ROUNDS, LEAST_USES = 5, 16
+LEAST_USES = 16
 #: Symbols, ids of the vocabulary included, fit into 16 bits, or into 32 if the vocabulary is larger.
 SYMBOLS = 1 << 16
 
-#: The file format: one row for each shard. Binary columns are little-endian arrays of
+#: The file format: one row for each shard, numbered in the order of the corpus. Binary columns are little-endian arrays of
 #: doc_ids int64, lengths int64, symbols and rules (pairs) uint16,
 #: or uint32 if n_ids is above SYMBOLS, and sizes int64.
-FORMAT = "first_doc long, n_tokens long, n_ids int, doc_ids binary, lengths binary, symbols binary, rules binary, sizes binary"
+FORMAT = "shard long, first_doc long, n_tokens long, n_ids int, doc_ids binary, lengths binary, symbols binary, rules binary, sizes binary"
 
 
 def _symbol_type(n_ids: int) -> type:
@@ -38,14 +40,13 @@ def _symbol_type(n_ids: int) -> type:
 def compress(ids: np.ndarray, n_ids: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(symbols, rules, sizes): rule r is the pair that symbol ``n_ids + r`` stands for; sizes are of all rules' expansions.
 
-    A round replaces many pairs at once, the most frequent first where they overlap
-    in number only; of overlapping places every second one is replaced.
+    A round replaces many pairs at once; of overlapping places every second one is replaced.
+    It ends when no pair is frequent any more or no symbol is left.
     """
     kind = _symbol_type(n_ids)
     wide, bits = (np.uint32, 16) if kind is np.uint16 else (np.uint64, 32)
     symbols, rules, length = ids.astype(wide), np.zeros((0, 2), wide), np.ones(n_ids, np.int64)
-    for _ in range(ROUNDS):
-        room = (1 << bits) - n_ids - len(rules)
+    while (room := (1 << bits) - n_ids - len(rules)) > 0 and len(symbols) > 1:
         pairs = symbols[:-1] * wide(1 << bits) + symbols[1:]
         found, uses = np.unique(pairs, return_counts=True)
         often = np.flatnonzero(uses >= LEAST_USES)
@@ -97,14 +98,15 @@ def _shards(batches, vocabulary: str, end_id: int):
     """Shards of about SHARD_TOKENS ids from documents in order; a longer document is a shard of its own."""
     encoder, end, held, size = token_ids(vocabulary), end_id.to_bytes(4, "little"), [], 0
     n_ids = encoder.tokenizer.get_vocab_size()
+    numbers = count(TaskContext.get().partitionId() << 32)
 
     def shard() -> pa.RecordBatch:
         doc_ids, parts = zip(*held)
         lengths = np.array([len(x) // 4 for x in parts], np.int64)
         symbols, rules, sizes = compress(np.frombuffer(b"".join(parts), "<u4"), n_ids)
-        values = [doc_ids[0], int(lengths.sum()), n_ids, np.array(doc_ids, np.int64).tobytes(),
+        values = [next(numbers), doc_ids[0], int(lengths.sum()), n_ids, np.array(doc_ids, np.int64).tobytes(),
                   *(x.tobytes() for x in (lengths, symbols, rules, sizes))]
-        kinds = [pa.int64(), pa.int64(), pa.int32(), *[pa.binary()] * 5]
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), *[pa.binary()] * 5]
         return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], [x.split()[0] for x in FORMAT.split(", ")])
 
     for batch in batches:
@@ -122,7 +124,7 @@ def write_tokens(documents: DataFrame, path: str, vocabulary: str | None = None,
     """Write the ids of all documents, each with ``end_id`` after it, in ascending order of doc_id.
 
     Null texts count as empty and leave the end id alone. Rows that repeat a doc_id are
-    written one after the other. No documents write no shards.
+    written one after the other. Other columns are ignored; no documents write no shards.
     """
     ship_package(documents.sparkSession)
     n = -(-documents.select("doc_id").count() // PARTITION_DOCUMENTS)
@@ -147,9 +149,9 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     """Rows (doc_id, start, n_tokens, ids_crc32) decoded from the files: where each document lies in the corpus."""
     shards = spark.read.schema(FORMAT).parquet(path)
     # One narrow row for each million tokens is all that meets in this window.
-    order = Window.orderBy("first_doc", "n_tokens").rowsBetween(Window.unboundedPreceding, -1)
-    bases = shards.select("first_doc", "n_tokens").withColumn("_base", F.coalesce(F.sum("n_tokens").over(order), F.lit(0)))
-    return map_batches(shards.join(bases, ["first_doc", "n_tokens"]), _index, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    order = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    bases = shards.select("shard", "n_tokens").withColumn("_base", F.coalesce(F.sum("n_tokens").over(order), F.lit(0))).drop("n_tokens")
+    return map_batches(shards.join(bases, "shard"), _index, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:

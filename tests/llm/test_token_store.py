@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from ratebook.llm import token_store
 from ratebook.llm.token_store import Shard, compress, read_index, write_tokens
 from ratebook.llm.tokens import TokenIds
 
@@ -49,3 +50,19 @@ def test_ids_equal_the_tokenizers(spark, sf001, vocabulary):
     texts += ["İstanbul ǅ ß K Å ﬁ", "a b c\x1cd\x85e", "x́ éÀ", "naïve…don’t“q”", "[UNK] <s> </s> <pad>", "a_b-c.d,e/1234567.89", "\x00\x01a\x7f", "ΑΣ ΑΣ. Σ"]
     for text in texts:
         assert np.frombuffer(own.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text[:80]
+
+
+def test_passages_that_recur_become_single_symbols():
+    passage = np.arange(256, dtype=np.uint32)
+    ids = np.concatenate([np.append(passage, [300 + i]) for i in range(60)]).astype(np.uint32)
+    symbols, _, sizes = compress(ids, 400)
+    assert len(symbols) == 120 and sizes.max() == 256
+
+
+def test_long_documents_that_repeat(spark, make_docs, vocabulary, tmp_path, monkeypatch):
+    """Two rows of one doc_id and size, each larger than a shard."""
+    monkeypatch.setattr(token_store, "SHARD_TOKENS", 500)
+    text = "one two " * 600
+    write_tokens(make_docs([(5, text), (5, text), (6, "end")]), f"{tmp_path}/tokens", vocabulary)
+    rows = read_index(spark, f"{tmp_path}/tokens").orderBy("start").collect()
+    assert [(r.doc_id, r.start) for r in rows] == [(5, 0), (5, rows[0].n_tokens), (6, 2 * rows[0].n_tokens)]
