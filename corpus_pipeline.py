@@ -34,9 +34,10 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents as often as the mix of their sources does; a repeated document is a repeated row."""
-    copies = mixing.Mix(docs).copies().groupBy(F.col("doc_id").alias("_doc_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    taken = docs.join(copies, F.col("doc_id") == F.col("_doc_id"))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(docs.columns)
+    copies = mixing.Mix(docs).copies().groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    # As a struct, a document may have columns of any name.
+    taken = docs.select(F.struct("*").alias("document")).join(copies, F.col("document.doc_id") == F.col("doc_id"))
+    return taken.select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("document.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
