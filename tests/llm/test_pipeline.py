@@ -29,3 +29,11 @@ def test_packed_sequences(spark, sf001):
     for r in corpus_pipeline.run(spark, sf001).collect():
         length[r.sequence_id] += r.length
     assert max(length.values()) <= 4096 and sum(length.values()) > 0.98 * 4096 * (len(length) - 1)
+
+
+def test_columns_of_any_name_stay(spark, sf001):
+    rows = [(i, f"some words of document {i}", "en", "web", 1, 2, "c", "d") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, _copies int, _copy int, document string, copies string")
+    for name, stage in corpus_pipeline.STAGES[1:4]:
+        kept = stage(spark, docs, sf001)
+        assert kept.columns == docs.columns and set(map(tuple, kept.collect())) <= set(rows), name
