@@ -24,6 +24,7 @@ from ratebook.sources.workspace import new_folder, ship_package
 SHARD_TOKENS = 1_000_000
 PARTITION_DOCUMENTS = 20_000
 LEAST_USES = 16
+TABLE_BITS = 20
 #: Symbols, ids of the vocabulary included, fit into 16 bits, or into 32 if the vocabulary is larger.
 SYMBOLS = 1 << 16
 
@@ -37,6 +38,12 @@ def _symbol_type(n_ids: int) -> type:
     return np.uint16 if n_ids <= SYMBOLS else np.uint32
 
 
+def _hashed(pairs: np.ndarray) -> np.ndarray:
+    """Places in a table of 2**TABLE_BITS for pairs of 32 or 64 bits."""
+    bits = 8 * pairs.itemsize
+    return (pairs * pairs.dtype.type(0x9E3779B97F4A7C15 >> (64 - bits) | 1)) >> pairs.dtype.type(bits - TABLE_BITS)
+
+
 def compress(ids: np.ndarray, n_ids: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(symbols, rules, sizes): rule r is the pair that symbol ``n_ids + r`` stands for; sizes are of all rules' expansions.
 
@@ -53,8 +60,12 @@ def compress(ids: np.ndarray, n_ids: int) -> tuple[np.ndarray, np.ndarray, np.nd
         often = np.sort(often[np.argsort(-uses[often], kind="stable")][: min(room, SYMBOLS // 8)])
         if not len(often):
             break
-        chosen = found[often]
-        at = np.searchsorted(chosen, pairs).clip(max=len(chosen) - 1)
+        # Looked up by a hash; a pair whose place another one takes waits for the next round.
+        chosen, table = found[often], np.zeros(1 << TABLE_BITS, np.int32)
+        table[_hashed(chosen)] = np.arange(len(chosen))
+        chosen = chosen[table[_hashed(chosen)] == np.arange(len(chosen))]
+        table[_hashed(chosen)] = np.arange(len(chosen))
+        at = table[_hashed(pairs)]
         places = np.flatnonzero(chosen[at] == pairs)
         run = np.ones(len(places), bool)
         run[1:] = places[1:] != places[:-1] + 1

@@ -34,7 +34,9 @@ class _Pieces(dict):
         return ids
 
     def ids(self, piece: str) -> bytes:
-        return array("I", [t.id for t in self.tokenize(piece.encode().decode("latin-1").translate(BYTES))]).tobytes()
+        if not (piece.isascii() and piece.isalpha()):  # such letters stand for themselves
+            piece = piece.encode().decode("latin-1").translate(BYTES)
+        return array("I", [t.id for t in self.tokenize(piece)]).tobytes()
 
 
 class TokenIds(dict):
