@@ -71,18 +71,26 @@ def state_store(spark: SparkSession, grows_with_data: bool):
             spark.conf.unset(key)
 
 
-def landed_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(LANDED_SCHEMA)
+def _file_stream(spark: SparkSession, schema, source: str, max_files: int | None, max_bytes: int | None) -> DataFrame:
+    """The folder's new files; a micro-batch takes at most ``max_files`` of them, or files of ``max_bytes`` in all.
+
+    By size, many small files make no more batches than a few large ones, and each batch has
+    its fixed cost for the state.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     return reader.parquet(source)
 
 
-def response_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(RESPONSE_SCHEMA)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source)
+def landed_stream(spark: SparkSession, source: str, max_files: int | None = None, max_bytes: int | None = None) -> DataFrame:
+    return _file_stream(spark, LANDED_SCHEMA, source, max_files, max_bytes)
+
+
+def response_stream(spark: SparkSession, source: str, max_files: int | None = None, max_bytes: int | None = None) -> DataFrame:
+    return _file_stream(spark, RESPONSE_SCHEMA, source, max_files, max_bytes)
 
 
 def append(df: DataFrame, path: str, checkpoint: str, grows_with_data: bool = True):
@@ -139,13 +147,13 @@ def _await(*queries) -> None:
 
 def ingest_history(spark: SparkSession, source: str, target: str, checkpoint: str,
                    quarantine: str | None = None, lateness: str | None = None,
-                   max_files: int | None = None) -> None:
+                   max_files: int | None = None, max_bytes: int | None = None) -> None:
     """Append each distinct clean record once; set rejected lines aside once each.
 
     ``lateness`` (e.g. '30 days') bounds how far a record's quote date may
     lag the newest date seen; later records are dropped.
     """
-    checked = R.check_lines(landed_stream(spark, source, max_files))
+    checked = R.check_lines(landed_stream(spark, source, max_files, max_bytes))
     clean = R.clean_lines(checked).select(
         "date", "currency", canonical_rate(F.col("rate")).alias("rate"))
     if lateness:
@@ -166,27 +174,27 @@ def ingest_history(spark: SparkSession, source: str, target: str, checkpoint: st
 
 
 def quarantine_lines(spark: SparkSession, source: str, target: str, checkpoint: str,
-                     max_files: int | None = None) -> None:
+                     max_files: int | None = None, max_bytes: int | None = None) -> None:
     """Write each rejected landed line once, with its raw date text and reason."""
-    checked = R.check_lines(landed_stream(spark, source, max_files))
+    checked = R.check_lines(landed_stream(spark, source, max_files, max_bytes))
     rejected = R.rejected_lines(checked).select(
         "landing_file", "line_no", F.col("raw_date").alias("date"), "currency", "rate", "reason"
     ).dropDuplicates(["landing_file", "line_no"])
     _await(append(rejected, target, checkpoint))
 
 
-def _decoded(spark, source, max_files):
-    raw = response_stream(spark, source, max_files).dropDuplicates(["response_id"])
+def _decoded(spark, source, max_files, max_bytes=None):
+    raw = response_stream(spark, source, max_files, max_bytes).dropDuplicates(["response_id"])
     return P.decode_payloads(raw)
 
 
 def flatten_responses(spark: SparkSession, source: str, target: str, checkpoint: str,
-                      quarantine: str | None = None, max_files: int | None = None) -> None:
+                      quarantine: str | None = None, max_files: int | None = None, max_bytes: int | None = None) -> None:
     """Append the quotes of each newly seen valid response; set invalid ones aside."""
-    decoded = _decoded(spark, source, max_files)
+    decoded = _decoded(spark, source, max_files, max_bytes)
     queries = [append(P.flatten_quotes(P.valid_payloads(decoded)), target, f"{checkpoint}/quotes")]
     if quarantine:
-        bad = P.invalid_payloads(_decoded(spark, source, max_files)).select(
+        bad = P.invalid_payloads(_decoded(spark, source, max_files, max_bytes)).select(
             "response_id", "attempt_id", "fetched_at", "error")
         queries.append(append(bad, quarantine, f"{checkpoint}/quarantine"))
     _await(*queries)
@@ -194,16 +202,16 @@ def flatten_responses(spark: SparkSession, source: str, target: str, checkpoint:
 
 def tracked_history(spark: SparkSession, source: str, target: str, checkpoint: str,
                     quarantine: str | None = None, codes=TRACKED_CODES,
-                    max_files: int | None = None) -> None:
+                    max_files: int | None = None, max_bytes: int | None = None) -> None:
     """Append each distinct tracked record of the valid responses once."""
-    decoded = _decoded(spark, source, max_files)
+    decoded = _decoded(spark, source, max_files, max_bytes)
     tracked = P.filter_days_to_codes(P.valid_payloads(decoded), codes)
     recs = P.flatten_quotes(tracked, keep=()).select(
         "date", "currency", canonical_rate(F.col("rate")).alias("rate")
     ).dropDuplicates(["date", "currency", "rate"])
     queries = [append(recs, target, f"{checkpoint}/history")]
     if quarantine:
-        bad = P.invalid_payloads(_decoded(spark, source, max_files)).select(
+        bad = P.invalid_payloads(_decoded(spark, source, max_files, max_bytes)).select(
             "response_id", "attempt_id", "fetched_at", "error")
         queries.append(append(bad, quarantine, f"{checkpoint}/quarantine"))
     _await(*queries)
@@ -221,7 +229,7 @@ def follow_service(spark: SparkSession, url_template: str, target: str, checkpoi
 
 
 def latest_upsert(spark: SparkSession, source: str, store: ParquetStore, table: str,
-                  checkpoint: str, max_files: int | None = None) -> None:
+                  checkpoint: str, max_files: int | None = None, max_bytes: int | None = None) -> None:
     """Keep one current rate per (date, currency), merging each micro-batch.
 
     The merge takes, per key, the quote of the latest (fetched_at,
@@ -229,7 +237,7 @@ def latest_upsert(spark: SparkSession, source: str, store: ParquetStore, table:
     after a restart changes nothing. Each commit rewrites the table, whose
     size is bounded by the calendar: one row per quoted day and code.
     """
-    decoded = P.decode_payloads(response_stream(spark, source, max_files))
+    decoded = P.decode_payloads(response_stream(spark, source, max_files, max_bytes))
     quotes = P.flatten_quotes(P.valid_payloads(decoded), keep=("response_id", "fetched_at"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -246,9 +254,9 @@ def latest_upsert(spark: SparkSession, source: str, store: ParquetStore, table:
 
 
 def currency_counts(spark: SparkSession, source: str, store: ParquetStore, table: str,
-                    checkpoint: str, max_files: int | None = None) -> None:
+                    checkpoint: str, max_files: int | None = None, max_bytes: int | None = None) -> None:
     """Running count of distinct history rows per currency."""
-    clean = R.clean_lines(R.check_lines(landed_stream(spark, source, max_files))).select(
+    clean = R.clean_lines(R.check_lines(landed_stream(spark, source, max_files, max_bytes))).select(
         "date", "currency", canonical_rate(F.col("rate")).alias("rate"))
     counts = clean.dropDuplicates(["date", "currency", "rate"]).groupBy("currency").agg(
         F.count(F.lit(1)).alias("n_rows"))
@@ -256,9 +264,9 @@ def currency_counts(spark: SparkSession, source: str, store: ParquetStore, table
 
 
 def run_progress(spark: SparkSession, source: str, store: ParquetStore, table: str,
-                 checkpoint: str, max_files: int | None = None) -> None:
+                 checkpoint: str, max_files: int | None = None, max_bytes: int | None = None) -> None:
     """Per attempt: responses seen, usable ones, their quotes and the last fetch time."""
-    decoded = _decoded(spark, source, max_files)
+    decoded = _decoded(spark, source, max_files, max_bytes)
     progress = decoded.groupBy("attempt_id").agg(
         F.count(F.lit(1)).alias("n_responses"),
         F.count_if(F.col("error").isNull()).alias("n_valid"),
@@ -269,9 +277,9 @@ def run_progress(spark: SparkSession, source: str, store: ParquetStore, table: s
 
 
 def landing_files(spark: SparkSession, source: str, store: ParquetStore, table: str,
-                  checkpoint: str, max_files: int | None = None) -> None:
+                  checkpoint: str, max_files: int | None = None, max_bytes: int | None = None) -> None:
     """Register each landing file once with its line count and rejects."""
-    lines = landed_stream(spark, source, max_files).dropDuplicates(["landing_file", "line_no"])
+    lines = landed_stream(spark, source, max_files, max_bytes).dropDuplicates(["landing_file", "line_no"])
     files = R.check_lines(lines).groupBy("landing_file").agg(
         F.min("attempt_id").alias("attempt_id"),
         F.min("landed_at").alias("landed_at"),
@@ -282,13 +290,13 @@ def landing_files(spark: SparkSession, source: str, store: ParquetStore, table:
 
 
 def snapshot_refresh(spark: SparkSession, source: str, store: ParquetStore, table: str,
-                     checkpoint: str, start, as_of, max_files: int | None = None) -> None:
+                     checkpoint: str, start, as_of, max_files: int | None = None, max_bytes: int | None = None) -> None:
     """Keep the stored history equal to the snapshot of all responses seen so far.
 
     Each micro-batch's new distinct quotes in [start, as_of] are merged into
     the snapshot, which then replaces the stored history as one commit.
     """
-    decoded = _decoded(spark, source, max_files)
+    decoded = _decoded(spark, source, max_files, max_bytes)
     quotes = R.filter_date_range(P.flatten_quotes(P.valid_payloads(decoded), keep=()), start, as_of)
     recs = quotes.select("date", "currency", canonical_rate(F.col("rate")).alias("rate")).dropDuplicates(
         ["date", "currency", "rate"])

@@ -1,6 +1,7 @@
 """Stream jobs over hand-built landing files: exactly once across restarts."""
 
 import datetime as dt
+import os
 
 from ratebook.operators import records as R
 from ratebook.schemas import LANDED_SCHEMA
@@ -87,3 +88,15 @@ def test_changes_add_up_to_the_whole_result(spark, odd, monkeypatch):
     got = ingest.changing_table(store, "files", "landing_file")
     assert got.columns == ["landing_file", "attempt_id", "landed_at", "n_lines", "n_rejected"]
     assert sorted(map(tuple, got.select("landing_file", "n_lines").collect())) == sorted(map(tuple, lines.collect()))
+
+
+def test_batches_follow_the_size_of_files_not_their_number(spark):
+    store = ParquetStore(spark, new_folder(spark, "t-store"))
+    source = new_folder(spark, "t-source")
+    for i in range(6):
+        _file(spark, f"file:/landing/{i}.json", BATCHES[i % 3]).coalesce(1).write.mode("append").parquet(source)
+    for size, batches in ((2**30, 1), (1, 6)):
+        checkpoint, table = new_folder(spark, "t-ckpt"), f"files_{size}"
+        ingest.landing_files(spark, source, store, table, checkpoint, max_bytes=size)
+        assert len([name for name in os.listdir(f"{checkpoint}/commits") if name.isdigit()]) == batches
+        assert ingest.changing_table(store, table, "landing_file").count() == 6
