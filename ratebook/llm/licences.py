@@ -55,11 +55,13 @@ SPELLINGS = [(r"licenc", "licens"), (r"non-commercial", "noncommercial"), (r"sub
              (r"https://", "http://"), (r"\bv(?:ersion|er)?\.? ?(?=\d)", "version "), (r"&", " and ")]
 
 #: A line that starts with "(c)" may be an item of a list, so it needs a year or no more than a name.
-COPYRIGHT_LINE = (r"(?m)^[^\p{L}\n©]*(?:copyright\s*(?:©|\(c\)|[0-9\[{<])|©|\(c\)\s(?=[^\n]*\b(?:19|20)\d\d\b|(?:[^\s]+[ \t]*){1,4}$))"
+#: Its words are possessive (*+): a long one is not tried in all its parts.
+COPYRIGHT_LINE = (r"(?m)^[^\p{L}\n©]*(?:copyright\s*(?:©|\(c\)|[0-9\[{<])|©|\(c\)\s(?=[^\n]*\b(?:19|20)\d\d\b|(?:[^\s][^\s\x{85}\x{2028}\x{2029}]*+[ \t]*+){1,4}$))"
                   r"[^\n]{0,200}$(?:\n\s*all rights reserved\W*$)?")
 
-#: The name of a licence as the first line, in canonical form.
-TITLE = (r"^\s*(?:(?:the|new|simplified|modified|revised) )*(?:mit|expat|isc|bsd|zero clause bsd|apache|gnu|mozilla|boost)"
+#: The name of a licence as the first line, in canonical form. The words before it are
+#: possessive (*+), as a text may repeat them more often than the stack is deep.
+TITLE = (r"^\s*(?:(?:the|new|simplified|modified|revised) )*+(?:mit|expat|isc|bsd|zero clause bsd|apache|gnu|mozilla|boost)"
          r"(?: [\p{L}\p{N}]+){0,4}? license(?: mit| isc| expat)?(?: version \d \d)?(?: august 17th 2003)? *\n")
 
 #: Parts of a disclaimer and its conditions that each holder fills in or numbers anew; canonical forms.

@@ -1,8 +1,9 @@
 import textwrap
 
 import pytest
+from pyspark.sql import functions as F
 
-from ratebook.llm.licences import KNOWN_TEXTS, licence_texts, scan_licences
+from ratebook.llm.licences import KNOWN_TEXTS, canonical_lines, licence_texts, scan_licences
 
 MIT = next(text for name, text in KNOWN_TEXTS if name == "MIT" and "\n" in text)
 
@@ -23,6 +24,19 @@ def test_notices(make_docs, text, licences, whole):
     assert (row.doc_id, row.licences, row.whole_text) == (1, licences, whole)
 
 
+def test_a_text_may_repeat_a_word_many_times(make_docs):
+    row = scan_licences(make_docs([(1, "the " * 20_000 + "end\nReleased under the MIT License.")])).first()
+    assert (row.licences, row.whole_text) == (["MIT"], False)
+
+
+@pytest.mark.parametrize("line, held", [
+    ("(c) A. Writer", False), ("(c) one two three four  ", False), ("(c) one two three four five", True), ("(c) 2020 one two three four five", False),
+    ("(c) one two three four\u2028five six", False), ("(c) " + "x" * 3000 + " a b c d", True)])
+def test_a_copyright_line_is_no_item_of_a_list(make_docs, line, held):
+    form = make_docs([(1, line)]).select(canonical_lines(F.col("text"))).first()[0]
+    assert bool(form.strip()) == held
+
+
 def test_every_row_gets_a_result(make_docs, odd_texts):
     assert sorted(r.doc_id for r in scan_licences(make_docs(odd_texts)).collect()) == sorted(i for i, _ in odd_texts)
     assert scan_licences(make_docs([])).collect() == []
