@@ -16,14 +16,16 @@ def last_wins(entries: Column) -> Column:
     Spark's JSON reader keeps every entry of a repeated key; this keeps the
     order of the survivors and drops the earlier copies. Pass a column or a
     struct field, not an expression: the array is referenced per element.
+    Only an array that does repeat a key has its entries compared with each other.
     """
-    return F.filter(
+    last_only = F.filter(
         entries,
         lambda e, i: ~F.exists(
             F.slice(entries, i + 2, F.greatest(F.size(entries), F.lit(1))),
             lambda later: later["key"] == e["key"],
         ),
     )
+    return F.when(F.size(F.array_distinct(entries["key"])) == F.size(entries), entries).otherwise(last_only)
 
 
 # Standard JSON only: the reader would also take single quotes and bare NaN.

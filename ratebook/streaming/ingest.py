@@ -44,6 +44,8 @@ ROCKSDB_SETTINGS = {
     CHANGELOG_KEY: "true",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
+PARTITIONS_KEY = "spark.sql.shuffle.partitions"
+LEAST_STATE_PARTITIONS = 16
 HDFS_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
@@ -71,6 +73,23 @@ def state_store(spark: SparkSession, grows_with_data: bool):
             spark.conf.unset(key)
 
 
+@contextmanager
+def few_state_partitions(spark: SparkSession):
+    """Give new queries started inside this block no more state partitions than the cores can use.
+
+    Each partition is loaded and committed with every batch, however little it holds. This suits
+    state of records, responses or attempts; state of every landed line is dealt out as the
+    session says. A resumed query keeps the number that it began with.
+    """
+    chosen = spark.conf.get(PARTITIONS_KEY)
+    usable = max(LEAST_STATE_PARTITIONS, 2 * spark.sparkContext.defaultParallelism)
+    spark.conf.set(PARTITIONS_KEY, min(int(chosen), usable))
+    try:
+        yield
+    finally:
+        spark.conf.set(PARTITIONS_KEY, chosen)
+
+
 def _file_stream(spark: SparkSession, schema, source: str, max_files: int | None, max_bytes: int | None) -> DataFrame:
     """The folder's new files; a micro-batch takes at most ``max_files`` of them, or files of ``max_bytes`` in all.
 
@@ -293,26 +312,25 @@ def snapshot_refresh(spark: SparkSession, source: str, store: ParquetStore, tabl
                      checkpoint: str, start, as_of, max_files: int | None = None, max_bytes: int | None = None) -> None:
     """Keep the stored history equal to the snapshot of all responses seen so far.
 
-    Each micro-batch's new distinct quotes in [start, as_of] are merged into
-    the snapshot, which then replaces the stored history as one commit.
+    Each micro-batch's distinct quotes in [start, as_of] are merged into the
+    snapshot, which then replaces the stored history as one commit. The snapshot
+    itself tells which quotes are new, so the stream keeps no state of them.
     """
     decoded = _decoded(spark, source, max_files, max_bytes)
     quotes = R.filter_date_range(P.flatten_quotes(P.valid_payloads(decoded), keep=()), start, as_of)
-    recs = quotes.select("date", "currency", canonical_rate(F.col("rate")).alias("rate")).dropDuplicates(
-        ["date", "currency", "rate"])
+    recs = quotes.select("date", "currency", canonical_rate(F.col("rate")).alias("rate"))
     snap_table = f"{table}_snapshot"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        snap = batch
         if snap_table in store.current():
-            snap = store.read_table(snap_table).unionByName(batch).distinct()
-        snap = snap.persist()
+            batch = store.read_table(snap_table).unionByName(batch)
+        snap = batch.distinct().persist()
         try:
             store.write_tables({table: snap, CURRENCY_TABLE: R.project_currency(snap)}, same={snap_table: table})
         finally:
             snap.unpersist()
 
-    with state_store(spark, grows_with_data=True):
+    with few_state_partitions(spark), state_store(spark, grows_with_data=True):
         query = (recs.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True).start())
     _await(query)

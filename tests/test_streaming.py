@@ -4,7 +4,7 @@ import datetime as dt
 import os
 
 from ratebook.operators import records as R
-from ratebook.schemas import LANDED_SCHEMA
+from ratebook.schemas import LANDED_SCHEMA, RESPONSE_SCHEMA
 from ratebook.sources.warehouse import ParquetStore
 from ratebook.sources.workspace import new_folder
 from ratebook.streaming import ingest
@@ -100,3 +100,17 @@ def test_batches_follow_the_size_of_files_not_their_number(spark):
         ingest.landing_files(spark, source, store, table, checkpoint, max_bytes=size)
         assert len([name for name in os.listdir(f"{checkpoint}/commits") if name.isdigit()]) == batches
         assert ingest.changing_table(store, table, "landing_file").count() == 6
+
+
+def test_snapshot_keeps_state_of_responses_only(spark):
+    """The stored snapshot tells which quotes are new, also within the first batch and after a restart."""
+    source, checkpoint = new_folder(spark, "t-src"), new_folder(spark, "t-ckpt")
+    store, day = ParquetStore(spark, new_folder(spark, "t-store")), dt.date(2024, 5, 6)
+    body = '{"rates": {"2024-05-06": {"USD": %s, "GBP": 0.85}}}'  # made up for the test
+    for ids, rate in (((1, 2), "1.08"), ((3,), "1.09"), ((4,), "1.08")):
+        rows = [(i, 1, "", day, day, T0, 200, "application/json", body % rate) for i in ids]
+        spark.createDataFrame(rows, RESPONSE_SCHEMA).write.mode("append").parquet(source)
+        ingest.snapshot_refresh(spark, source, store, "history", checkpoint, "2024-01-01", "2024-12-31")
+    got = sorted((r.currency, r.rate) for r in store.read_table("history").collect())
+    assert got == [("GBP", 0.85), ("USD", 1.08), ("USD", 1.09)]
+    assert [name for name in os.listdir(f"{checkpoint}/state") if name.isdigit()] == ["0"]
