@@ -228,11 +228,12 @@ def tracked_history(spark: SparkSession, source: str, target: str, checkpoint: s
     recs = P.flatten_quotes(tracked, keep=()).select(
         "date", "currency", canonical_rate(F.col("rate")).alias("rate")
     ).dropDuplicates(["date", "currency", "rate"])
-    queries = [append(recs, target, f"{checkpoint}/history")]
-    if quarantine:
-        bad = P.invalid_payloads(_decoded(spark, source, max_files, max_bytes)).select(
-            "response_id", "attempt_id", "fetched_at", "error")
-        queries.append(append(bad, quarantine, f"{checkpoint}/quarantine"))
+    with few_state_partitions(spark):
+        queries = [append(recs, target, f"{checkpoint}/history")]
+        if quarantine:
+            bad = P.invalid_payloads(_decoded(spark, source, max_files, max_bytes)).select(
+                "response_id", "attempt_id", "fetched_at", "error")
+            queries.append(append(bad, quarantine, f"{checkpoint}/quarantine"))
     _await(*queries)
 
 

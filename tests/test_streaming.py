@@ -114,3 +114,34 @@ def test_snapshot_keeps_state_of_responses_only(spark):
     got = sorted((r.currency, r.rate) for r in store.read_table("history").collect())
     assert got == [("GBP", 0.85), ("USD", 1.08), ("USD", 1.09)]
     assert [name for name in os.listdir(f"{checkpoint}/state") if name.isdigit()] == ["0"]
+
+
+def _state_partitions(spark, start, rows, parts):
+    """State partitions of the streams that ``start(source, checkpoint)`` starts anew while the session asks for 60."""
+    source, checkpoint, before = new_folder(spark, "t-src"), new_folder(spark, "t-ckpt"), spark.conf.get(ingest.PARTITIONS_KEY)
+    rows.write.mode("append").parquet(source)
+    spark.conf.set(ingest.PARTITIONS_KEY, "60")
+    try:
+        start(source, checkpoint)
+        assert spark.conf.get(ingest.PARTITIONS_KEY) == "60"
+    finally:
+        spark.conf.set(ingest.PARTITIONS_KEY, before)
+    return {len([n for n in os.listdir(f"{checkpoint}/{part}state/0") if n.isdigit()]) for part in parts}
+
+
+def _usable(spark):
+    return {max(ingest.LEAST_STATE_PARTITIONS, 2 * spark.sparkContext.defaultParallelism)}
+
+
+def _response(spark):
+    """One response, made up for the test."""
+    day = dt.date(2024, 5, 6)
+    return spark.createDataFrame([(1, 1, "", day, day, T0, 200, "", '{"rates": {"2024-05-06": {"USD": 1.08}}}')], RESPONSE_SCHEMA)
+
+
+def test_tracked_history_has_no_more_state_partitions_than_the_cores_can_use(spark):
+    target, invalid = new_folder(spark, "t-out"), new_folder(spark, "t-quar")
+    got = _state_partitions(spark, lambda source, checkpoint: ingest.tracked_history(spark, source, target, checkpoint, invalid),
+                            _response(spark), ["history/", "quarantine/"])
+    assert got == _usable(spark)
+    assert [r.rate for r in spark.read.parquet(target).collect()] == [1.08]
