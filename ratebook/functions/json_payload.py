@@ -64,9 +64,7 @@ def strict_date(text: Column) -> Column:
     """The date named by exact ``YYYY-MM-DD`` text, else null.
 
     No trimming: ' 2024-05-06', '2020-02-30', '2019', '2024/05/06' and ''
-    all give null.
+    all give null. The pattern leaves the cast, which is much faster than parsing
+    by a format, only one form to read.
     """
-    return F.when(
-        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
-        F.try_to_date(text, "yyyy-MM-dd"),
-    )
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))

@@ -44,7 +44,8 @@ def check_lines(landed: DataFrame) -> DataFrame:
     return (
         landed.withColumn("raw_date", F.col("date"))
         .withColumn("reason", reason)
-        .withColumn("date", F.when(F.col("reason").isNull(), parsed))
+        # Null for a bad date as well; asking for the reason would parse the date twice.
+        .withColumn("date", F.when(F.col("currency") != "", parsed))
     )
 
 

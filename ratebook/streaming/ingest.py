@@ -280,7 +280,9 @@ def currency_counts(spark: SparkSession, source: str, store: ParquetStore, table
         "date", "currency", canonical_rate(F.col("rate")).alias("rate"))
     counts = clean.dropDuplicates(["date", "currency", "rate"]).groupBy("currency").agg(
         F.count(F.lit(1)).alias("n_rows"))
-    _await(_into_store(counts, store, table, checkpoint, grows_with_data=False))
+    with few_state_partitions(spark):
+        query = _into_store(counts, store, table, checkpoint, grows_with_data=False)
+    _await(query)
 
 
 def run_progress(spark: SparkSession, source: str, store: ParquetStore, table: str,

@@ -68,3 +68,10 @@ def test_cross_rate_laws(spark):
     assert abs(cr[("USD", "GBP")] * cr[("GBP", "USD")] - 1) < 1e-12
     assert abs(cr[("USD", "JPY")] - cr[("USD", "GBP")] * cr[("GBP", "JPY")]) < 1e-9
     assert cr[("EUR", "USD")] == 1.08
+
+
+def test_clean_lines_are_parsed_once_to_filter_and_once_to_type(spark):
+    landed = spark.createDataFrame([], LANDED_SCHEMA)
+    plan = R.clean_lines(R.check_lines(landed)).select("date", "currency", "rate")._jdf.queryExecution().analyzed()
+    optimized = spark._jsparkSession.sessionState().optimizer().execute(plan).toString()
+    assert optimized.count("RLIKE") <= 2

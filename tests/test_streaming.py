@@ -145,3 +145,11 @@ def test_tracked_history_has_no_more_state_partitions_than_the_cores_can_use(spa
                             _response(spark), ["history/", "quarantine/"])
     assert got == _usable(spark)
     assert [r.rate for r in spark.read.parquet(target).collect()] == [1.08]
+
+
+def test_counts_have_no_more_state_partitions_than_the_cores_can_use(spark):
+    store = ParquetStore(spark, new_folder(spark, "t-store"))
+    got = _state_partitions(spark, lambda source, checkpoint: ingest.currency_counts(spark, source, store, "counts", checkpoint),
+                            _file(spark, "file:/landing/0.json", BATCHES[0]), [""])
+    assert got == _usable(spark)
+    assert store.read_table("counts").count() == 2
