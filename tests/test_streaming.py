@@ -153,3 +153,11 @@ def test_counts_have_no_more_state_partitions_than_the_cores_can_use(spark):
                             _file(spark, "file:/landing/0.json", BATCHES[0]), [""])
     assert got == _usable(spark)
     assert store.read_table("counts").count() == 2
+
+
+def test_ingest_has_no_more_state_partitions_than_the_cores_can_use(spark):
+    target, rejected = new_folder(spark, "t-out"), new_folder(spark, "t-quar")
+    got = _state_partitions(spark, lambda source, checkpoint: ingest.ingest_history(spark, source, target, checkpoint, rejected),
+                            _file(spark, "file:/landing/0.json", BATCHES[0]), ["history/", "quarantine/"])
+    assert got == _usable(spark)
+    assert spark.read.parquet(target).count() == 2
