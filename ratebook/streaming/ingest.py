@@ -296,7 +296,9 @@ def run_progress(spark: SparkSession, source: str, store: ParquetStore, table: s
         F.coalesce(F.sum("n_quotes"), F.lit(0)).cast("long").alias("n_quotes"),
         F.max("fetched_at").alias("last_fetched_at"),
     )
-    _await(_changes_into_store(progress, store, table, checkpoint, "attempt_id"))
+    with few_state_partitions(spark):
+        query = _changes_into_store(progress, store, table, checkpoint, "attempt_id")
+    _await(query)
 
 
 def landing_files(spark: SparkSession, source: str, store: ParquetStore, table: str,

@@ -161,3 +161,11 @@ def test_ingest_has_no_more_state_partitions_than_the_cores_can_use(spark):
                             _file(spark, "file:/landing/0.json", BATCHES[0]), ["history/", "quarantine/"])
     assert got == _usable(spark)
     assert spark.read.parquet(target).count() == 2
+
+
+def test_run_progress_has_no_more_state_partitions_than_the_cores_can_use(spark):
+    store = ParquetStore(spark, new_folder(spark, "t-store"))
+    got = _state_partitions(spark, lambda source, checkpoint: ingest.run_progress(spark, source, store, "progress", checkpoint),
+                            _response(spark), [""])
+    assert got == _usable(spark)
+    assert [r.n_quotes for r in ingest.changing_table(store, "progress", "attempt_id").collect()] == [1]
