@@ -169,3 +169,10 @@ def test_run_progress_has_no_more_state_partitions_than_the_cores_can_use(spark)
                             _response(spark), [""])
     assert got == _usable(spark)
     assert [r.n_quotes for r in ingest.changing_table(store, "progress", "attempt_id").collect()] == [1]
+
+
+def test_ingest_with_a_lateness_bound_has_no_more_state_partitions_than_the_cores_can_use(spark):
+    target = new_folder(spark, "t-out")
+    got = _state_partitions(spark, lambda source, checkpoint: ingest.ingest_history(spark, source, target, checkpoint, lateness="30 days"),
+                            _file(spark, "file:/landing/0.json", BATCHES[0]), ["history/"])
+    assert got == _usable(spark)
